@@ -15,6 +15,11 @@ DEFAULT_BROADCAST_ROWS = 200_000
 def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
 
+    Lookups inside the reporting jobs are left to the planner, which
+    broadcasts a side only while its estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` (AQE re-checks with runtime
+    sizes).  This helper is for callers that want a hard row bound instead.
+
     The check runs ``limit(max_rows + 1).count()``, which stops reading as soon
     as the bound is exceeded, so it stays cheap for huge inputs.  Beyond the
     bound the frame is returned unmarked and Spark plans a shuffle join (with

@@ -45,3 +45,17 @@ def row_number_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str
     out = numbered.join(offsets, cond, "inner")
     return (out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop("_piece", "_local", "_o_piece", "_offset", *[f"_o_{k}" for k in keys]))
+
+
+def rank_desc(df: DataFrame, value: str, name: str) -> DataFrame:
+    """Add ``name``: 1 for the greatest ``value``; ties share the lowest number; NULL values get NULL.
+
+    Row numbers come from the distributed ``row_number_in_group`` over the
+    whole frame, then each tied value takes its least row number.
+    """
+    scored = df.where(F.col(value).isNotNull())
+    numbered = row_number_in_group(scored, [], [F.col(value).desc()], "_rn")
+    firsts = numbered.groupBy(F.col(value).alias("_v")).agg(F.min("_rn").alias(name))
+    ranked = numbered.join(firsts, numbered[value] == firsts["_v"], "inner").drop("_v", "_rn")
+    unranked = df.where(F.col(value).isNull()).withColumn(name, F.lit(None).cast("int"))
+    return ranked.unionByName(unranked)

@@ -5,8 +5,10 @@ its chart-of-accounts rows (account number, department, account type), kept when
 its posting month is closed, clamped into its book year, grouped into an account
 group and signed so revenue is positive and everything else negative.
 
-Plan shape at scale: the chart is a fixed-size lookup and is broadcast after a
-size check, so the large posting table is never shuffled for the mapping; the
+Plan shape at scale: the chart is a fixed-size lookup; the planner broadcasts
+it because its size is under the broadcast threshold (and would fall back to a
+sort-merge join above it), so the large posting table is not shuffled for the
+mapping; the
 monthly aggregate runs map-side first, so a hot account costs one partial row
 per task; the comparison windows run on the aggregated months only.
 """
@@ -22,7 +24,6 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import (
     NO_DEPARTMENT, account_number_of, clamp, date_lit, fiscal_bounds, fiscal_year,
     month_end, month_start, path_level, safe_div, strip_party_code)
-from tallyframe.operators.joins import sized_broadcast
 from tallyframe.operators.periods import closed_month_end, month_ends_between, row_comparisons
 from tallyframe.sources.tables import BUDGET_MONTHS, load
 
@@ -63,7 +64,7 @@ def map_accounts(ledger: DataFrame, chart: DataFrame) -> DataFrame:
         F.coalesce(F.col("department"), F.lit(NO_DEPARTMENT)) == F.col("_k_department"),
         F.col("account_type") == F.col("_k_type"),
     ]
-    return ledger.join(sized_broadcast(chart_keyed), cond, "left").drop("_k_number", "_k_department", "_k_type")
+    return ledger.join(chart_keyed, cond, "left").drop("_k_number", "_k_department", "_k_type")
 
 
 def account_group(functional_line) -> F.Column:
@@ -177,7 +178,7 @@ def budget_with_accounts(budget: DataFrame, chart: DataFrame) -> DataFrame:
                      F.col("department").alias("_d"), "functional_line", "account_rollup")
     b = budget_long(budget)
     cond = [b.account_type == c._t, b.account_number == c._n, b.department == c._d]
-    return b.join(sized_broadcast(c), cond, "left").drop("_t", "_n", "_d")
+    return b.join(c, cond, "left").drop("_t", "_n", "_d")
 
 
 def budget_vs_actual(budget: DataFrame, ledger: DataFrame,
@@ -212,7 +213,7 @@ def ledger_unmapped_postings(ledger: DataFrame, chart: DataFrame) -> DataFrame:
         F.coalesce(F.col("department"), F.lit(NO_DEPARTMENT)) == F.col("_k_department"),
         F.col("account_type") == F.col("_k_type"),
     ]
-    unmapped = ledger.join(sized_broadcast(keys), cond, "left_anti")
+    unmapped = ledger.join(keys, cond, "left_anti")
     return (unmapped.groupBy("account", "department", "account_type")
             .agg(F.count(F.lit(1)).alias("entries"), F.sum("amount").alias("amount"),
                  F.min("posting_date").alias("first_date"), F.max("posting_date").alias("last_date")))
