@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.plans import ingest, ledger, projects, publish, quality, recruiting, sales, scorecard
+from tallyframe.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -39,4 +40,6 @@ JOBS: dict[str, Job] = {
         "publish_star_schema", "export_reports_csv", "csv_round_trip", "preview_rows", "customer_health_snapshots",
         "scorecard_refresh", "nightly_reporting_run"]),
     **_collect(quality, ["column_profile", "duplicate_rows_report"]),
+    **_collect(streams, ["time_entries_stream_dedup", "ledger_stream_monthly_totals", "deal_stream_won_bookings",
+                         "application_stream_stage_counts"]),
 }
