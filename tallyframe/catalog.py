@@ -23,7 +23,8 @@ JOBS: dict[str, Job] = {
         "income_statement_for_entities", "top_vendors_by_spend", "approx_distinct_parties_by_month"]),
     **_collect(sales, [
         "deal_line_category", "opportunity_lines", "bookings_by_category_fy", "allocation_balance_check",
-        "latest_account_case", "deal_value_by_stage", "win_rate_by_owner", "deal_line_integrity"]),
+        "latest_account_case", "deal_value_by_stage", "win_rate_by_owner", "deal_line_integrity",
+        "account_name_clusters"]),
     **_collect(recruiting, [
         "applications_report", "latest_offer", "recruiting_funnel", "time_to_hire", "offer_acceptance_by_department",
         "open_openings_by_month", "source_effectiveness"]),
@@ -31,7 +32,8 @@ JOBS: dict[str, Job] = {
         "stage_timesheets", "timesheet_report", "dim_currency", "dim_customer", "dim_project", "dim_user",
         "dim_work_item", "fact_timesheet", "fact_work_item", "fact_project_totals", "timesheet_star",
         "project_totals", "project_risk", "customer_risk", "project_risk_scores", "utilization_by_person_month",
-        "project_burn", "late_time_entries", "fx_rate_conflicts", "approx_hours_quantiles"]),
+        "project_burn", "late_time_entries", "fx_rate_conflicts", "approx_hours_quantiles",
+        "work_item_hours_rollup"]),
     **_collect(scorecard, [
         "bookings_actuals", "arr_actuals", "arr_targets", "scorecard", "arr_rollforward_check",
         "quarterly_kpi_attainment"]),

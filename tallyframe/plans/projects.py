@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import (
     MISSING, clean_label, hash_key, month_start, safe_div, truthy, ts_lit)
+from tallyframe.operators.graph import ancestor_chains
 from tallyframe.operators.joins import collapse_min, count_per_key, latest_per_key
 from tallyframe.operators.ranking import rank_desc
 from tallyframe.session import stage_path
@@ -615,3 +616,24 @@ def run_fx_rate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_approx_hours_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_hours_quantiles(load(spark, tables_dir, "time_entries"))
+
+
+def work_item_hours_rollup(work_items: DataFrame, entries: DataFrame) -> DataFrame:
+    """Own hours and subtree hours (own plus every descendant's, each once) of each work item, with root and depth."""
+    own = (distinct_entries(entries).groupBy("work_item_id").agg(F.sum("duration_value").alias("own")))
+    items = work_items.select(F.col("work_item_id").alias("id"), "parent_id")
+    chains = ancestor_chains(items)
+    tops = chains.groupBy("item").agg(F.max_by("ancestor", "depth").alias("root_id"),
+                                      F.max("depth").cast("int").alias("depth"))
+    with_hours = chains.join(own, chains.item == own.work_item_id, "inner")
+    subtree = with_hours.groupBy("ancestor").agg(F.sum("own").alias("subtree"))
+    out = (items.join(tops, items.id == tops.item, "left")
+           .join(own, items.id == own.work_item_id, "left")
+           .join(subtree, items.id == subtree.ancestor, "left"))
+    return out.select(F.col("id").alias("work_item_id"), "root_id", "depth",
+                      F.coalesce("own", F.lit(0)).cast("decimal(28,6)").alias("own_hours"),
+                      F.coalesce("subtree", F.lit(0)).cast("decimal(28,6)").alias("subtree_hours"))
+
+
+def run_work_item_hours_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return work_item_hours_rollup(load(spark, tables_dir, "work_items"), load(spark, tables_dir, "time_entries"))
