@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.plans import ingest, ledger, projects, publish, quality, recruiting, sales, scorecard
+from tallyframe.plans import ingest, ledger, models, projects, publish, quality, recruiting, sales, scorecard
 from tallyframe.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -44,4 +44,5 @@ JOBS: dict[str, Job] = {
     **_collect(quality, ["column_profile", "duplicate_rows_report"]),
     **_collect(streams, ["time_entries_stream_dedup", "ledger_stream_monthly_totals", "deal_stream_won_bookings",
                          "application_stream_stage_counts"]),
+    **_collect(models, ["deal_win_model", "account_churn_model", "revenue_forecast", "time_entry_anomalies"]),
 }
