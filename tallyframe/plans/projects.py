@@ -529,7 +529,7 @@ def approx_hours_quantiles(entries: DataFrame, accuracy: int = 10_000) -> DataFr
 # --------------------------------------------------------------------------- table entry points
 
 def run_stage_timesheets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staged_table(spark, tables_dir).select(*STAGE_COLUMNS)
+    return staged_table(spark, tables_dir, refresh=True).select(*STAGE_COLUMNS)
 
 
 def _star_parts(spark: SparkSession, tables_dir: str):
