@@ -80,8 +80,9 @@ def account_group(functional_line) -> F.Column:
 def classified_postings(ledger: DataFrame, chart: DataFrame, as_of: dt.date) -> DataFrame:
     """Mapped, closed-month, clamped and signed postings with the nine report dimensions."""
     lo, hi = fiscal_bounds("book_year")
-    mapped = map_accounts(
-        ledger.where(month_end("posting_date") < date_lit(month_end_of(as_of))), chart)
+    # Closed months only: a posting's month end is before as_of's month end exactly when
+    # the posting date is before as_of's month start - a range the Parquet scan can push down.
+    mapped = map_accounts(ledger.where(F.col("posting_date") < date_lit(as_of.replace(day=1))), chart)
     group = account_group(F.col("functional_line"))
     return mapped.select(
         F.col("book_year"),
@@ -131,24 +132,25 @@ def dense_income_statement(ledger: DataFrame, chart: DataFrame, as_of: dt.date =
                            start: dt.date = DENSE_START) -> DataFrame:
     """Every observed dimension tuple on every closed month from ``start``, gaps as 0.
 
-    The grid is built per tuple by exploding a bounded month sequence (no cross
-    join).  Grid and amounts are both hash-partitioned on the nine dimensions,
-    so the zero-fill join and the comparison window share one exchange.
+    After the monthly aggregate, each tuple gathers its (month -> amount)
+    pairs into a map - at most one entry per month, so bounded by the
+    calendar rather than by the data - then explodes the bounded month
+    sequence and looks each month up, 0 when absent (no cross join, one scan
+    of the postings).  The gather shuffles on the nine dimensions, which is
+    also the comparison window's partitioning, so the window adds no shuffle.
     Entity, account name and number match with plain equality, so a tuple with
     one of them NULL never finds its amounts and stays 0 throughout.
     """
-    amounts = (monthly_signed_amounts(ledger, chart, as_of)
-               .drop("fiscal_year")
-               .repartition(*DIMENSIONS))
-    tuples = amounts.select(*DIMENSIONS).distinct()
-    grid = tuples.select(*DIMENSIONS, F.explode(month_ends_between(start, closed_month_end(as_of))).alias("month"))
-    a = amounts.alias("a")
-    g = grid.alias("g")
-    cond = [F.col(f"g.{c}") == F.col(f"a.{c}") for c in DIMENSIONS + ["month"]]
-    dense = g.join(a, cond, "left").select(
-        *[F.col(f"g.{c}").alias(c) for c in DIMENSIONS],
-        F.col("g.month").alias("month"),
-        F.coalesce(F.col("a.amount"), F.lit(0).cast("decimal(28,2)")).alias("amount"))
+    last = closed_month_end(as_of)
+    amounts = monthly_signed_amounts(ledger, chart, as_of).drop("fiscal_year")
+    per_tuple = amounts.groupBy(*DIMENSIONS).agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "amount"))).alias("_by_month"))
+    matchable = F.col("entity").isNotNull() & F.col("account_name").isNotNull() & F.col("account_number").isNotNull()
+    zero = F.lit(0).cast("decimal(28,2)")
+    dense = (per_tuple.select(*DIMENSIONS, "_by_month", F.explode(month_ends_between(start, last)).alias("month"))
+             .select(*DIMENSIONS, "month",
+                     F.when(matchable, F.coalesce(F.element_at("_by_month", F.col("month")), zero))
+                     .otherwise(zero).alias("amount")))
     out = row_comparisons(dense, DIMENSIONS, "month", "amount")
     return out.select(fiscal_year("month").alias("fiscal_year"), "month", *DIMENSIONS, "amount",
                       "prior_month_amount", "trailing_3_avg", "prior_year_amount")
