@@ -13,14 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.session import work_dir
+from tallyframe.session import checkpointed
 
 MAX_ROUNDS = 10_000
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -68,3 +68,14 @@ def work_dir(spark: SparkSession) -> str:
 def stage_path(spark: SparkSession, *parts: str) -> str:
     """Path of a named stage below the shared work folder."""
     return os.path.join(work_dir(spark), *parts)
+
+
+def checkpointed(df):
+    """Materialise ``df`` as a reliable checkpoint below the shared work folder and cut its lineage.
+
+    Used where a plan would otherwise recompute an expensive subtree for
+    several consumers (or for a sampling pass); after a lost executor the
+    stored files are re-read instead of recomputing the joins.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
