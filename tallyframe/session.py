@@ -40,34 +40,43 @@ def build_session(master: str | None = None, app_name: str = "tallyframe",
     return spark
 
 
+RUN_TAG_CONF = "spark.tallyframe.run"
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written stages.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     On a cluster that setting must name shared storage; when it is unset in a
-    local-mode session a fresh scratch folder is created and registered.
+    local-mode session a fresh scratch folder is created and registered as the
+    context's checkpoint folder.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     ctx_dir = spark.sparkContext.getCheckpointDir()
-    chosen = conf_dir or ctx_dir
-    if chosen:
+    if conf_dir:
         if not ctx_dir:
-            spark.sparkContext.setCheckpointDir(chosen)
-        return chosen.rstrip("/")
+            spark.sparkContext.setCheckpointDir(conf_dir)
+        return conf_dir.rstrip("/")
+    if ctx_dir:
+        return ctx_dir.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage for this cluster")
     chosen = tempfile.mkdtemp(prefix="tallyframe-work-")
     log.warning("spark.checkpoint.dir unset in local mode; using %s", chosen)
-    spark.conf.set("spark.checkpoint.dir", chosen)
     spark.sparkContext.setCheckpointDir(chosen)
-    return chosen
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def stage_path(spark: SparkSession, *parts: str) -> str:
-    """Path of a named stage below the shared work folder."""
-    return os.path.join(work_dir(spark), *parts)
+    """Path of a named stage below the shared work folder.
+
+    An optional run tag (session setting ``spark.tallyframe.run``) keeps the
+    outputs of separate runs apart inside the same work folder.
+    """
+    tag = spark.conf.get(RUN_TAG_CONF, None)
+    return os.path.join(work_dir(spark), *([f"run={tag}"] if tag else []), *parts)
 
 
 def checkpointed(df):
