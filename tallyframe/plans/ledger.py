@@ -269,10 +269,18 @@ def top_vendors_by_spend(ledger: DataFrame, top: int = 20) -> DataFrame:
             .select("book_year", F.col("rank").cast("int"), "vendor", "spend", "postings"))
 
 
-def approx_distinct_parties_by_month(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct counterparties per subsidiary and posting month (HyperLogLog++)."""
+def approx_distinct_parties_by_month(ledger: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct counterparties per subsidiary and posting month.
+
+    Uses mergeable HLL sketches (``hll_sketch_agg``): small sets are kept as
+    exact hash lists, so counts below a few hundred come out exact, and larger
+    ones carry a relative error of about 1.6% at ``lg_config_k`` = 12.  Each
+    task builds partial sketches, so a hot subsidiary costs no more than any
+    other group.
+    """
+    sketch = F.hll_sketch_agg("party_name", lg_config_k)
     return (ledger.groupBy("subsidiary", month_start("posting_date").alias("month"))
-            .agg(F.approx_count_distinct("party_name", rsd).cast("double").alias("parties"),
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("parties"),
                  F.count(F.lit(1)).alias("entries")))
 
 

@@ -19,3 +19,17 @@ from tests.compare import assert_same_rows
 def test_matches_sql(spark, sf_dir, name):
     df = getattr(ledger, f"run_{name}")(spark, sf_dir)
     assert_same_rows(df, reference_sql(name), sf_dir)
+
+
+def test_distinct_parties_estimate(spark, sf_dir):
+    got = ledger.run_approx_distinct_parties_by_month(spark, sf_dir)
+    exact = spark.read.parquet(f"{sf_dir}/ledger_entries.parquet").groupBy(
+        "subsidiary", ledger.month_start("posting_date").alias("month")).agg(
+        ledger.F.count_distinct("party_name").alias("exact"), ledger.F.count(ledger.F.lit(1)).alias("n"))
+    rows = got.join(exact, ["subsidiary", "month"], "full").collect()
+    assert all(r.parties is not None and r.exact is not None and r.entries == r.n for r in rows)
+    small = [r for r in rows if r.exact < 100]
+    assert all(r.parties == r.exact for r in small)
+    big = [r for r in rows if r.exact >= 100]
+    close = sum(1 for r in big if abs(r.parties - r.exact) <= 0.05 * r.exact)
+    assert close >= 0.95 * len(big)
