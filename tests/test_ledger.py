@@ -26,7 +26,8 @@ def test_distinct_parties_estimate(spark, sf_dir):
     exact = spark.read.parquet(f"{sf_dir}/ledger_entries.parquet").groupBy(
         "subsidiary", ledger.month_start("posting_date").alias("month")).agg(
         ledger.F.count_distinct("party_name").alias("exact"), ledger.F.count(ledger.F.lit(1)).alias("n"))
-    rows = got.join(exact, ["subsidiary", "month"], "full").collect()
+    cond = [got.subsidiary.eqNullSafe(exact.subsidiary), got.month.eqNullSafe(exact.month)]
+    rows = got.join(exact, cond, "full").collect()
     assert all(r.parties is not None and r.exact is not None and r.entries == r.n for r in rows)
     small = [r for r in rows if r.exact < 100]
     assert all(r.parties == r.exact for r in small)
