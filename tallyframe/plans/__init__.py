@@ -11,11 +11,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The plain-SQL statement of job ``name`` (DuckDB dialect, raw tables as views)."""
     return resources.files("tallyframe.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
-def available_reference_sql() -> list[str]:
+def jobs_with_sql() -> list[str]:
     folder = resources.files("tallyframe.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

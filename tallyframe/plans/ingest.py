@@ -22,22 +22,23 @@ from tallyframe.sources.tables import LEDGER_ENTRIES, TIME_ENTRIES, load, table_
 LEDGER_COLUMNS = [f.name for f in LEDGER_ENTRIES.fields]
 TIME_ENTRY_COLUMNS = [f.name for f in TIME_ENTRIES.fields]
 
+
 def ledger_rules() -> list[tuple[str, Column]]:
     """Ledger validity tests, in the order a rejected row reports them."""
     return [
-    ("missing posting_date", F.col("posting_date").isNull()),
-    ("missing amount", F.col("amount").isNull()),
-    ("missing account_type", F.col("account_type").isNull()),
-    ("bad account number", ~F.coalesce(account_number_of("account").rlike("^[0-9]+$"), F.lit(False))),
+        ("missing posting_date", F.col("posting_date").isNull()),
+        ("missing amount", F.col("amount").isNull()),
+        ("missing account_type", F.col("account_type").isNull()),
+        ("bad account number", ~F.coalesce(account_number_of("account").rlike("^[0-9]+$"), F.lit(False))),
     ]
 
+
 def time_entry_rules() -> list[tuple[str, Column]]:
     """Timesheet validity tests, in reporting order."""
     return [
-    ("no work item or project", F.col("work_item_id").isNull() & F.col("project_id").isNull()),
-    ("missing or negative duration",
-     F.col("duration_value").isNull() | (F.col("duration_value") < 0)),
-    ("missing created_on", F.col("created_on").isNull()),
+        ("no work item or project", F.col("work_item_id").isNull() & F.col("project_id").isNull()),
+        ("missing or negative duration", F.col("duration_value").isNull() | (F.col("duration_value") < 0)),
+        ("missing created_on", F.col("created_on").isNull()),
     ]
 
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import (
     MISSING, clean_label, hash_key, month_start, safe_div, truthy, ts_lit)
+from tallyframe.operators.allocation import allocate
 from tallyframe.operators.graph import ancestor_chains
 from tallyframe.operators.joins import collapse_min, count_per_key, latest_per_key
 from tallyframe.operators.ranking import rank_desc
@@ -167,20 +168,15 @@ def stage_timesheets(entries: DataFrame, work_items: DataFrame, staff: DataFrame
     order = [F.col("customer_go_live_date").isNotNull(), F.col("project_id")]
     one = latest_per_key(rows, ["entry_id", "work_item_id"], order)
     one = one.where(F.col("project_id").isNotNull())
-    counts = count_per_key(one, ["project_id"], "_rows")
-    one = one.join(counts, "project_id", "inner")
-    n = F.col("_rows").cast("double")
-
-    def spread(c: str) -> Column:
-        return F.col(c).cast("double") / n
-
+    totals = ["_p_remaining", "_p_hours", "_p_revenue", "_p_rate", "_p_cost"]
+    one = allocate(one, ["project_id"], totals, zero_as_null=False)
     out = one.select(
         *[c for c in one.columns if not c.startswith("_")],
-        spread("_p_remaining").alias("project_remaining_hours_spread"),
-        spread("_p_hours").alias("project_service_hours_spread"),
-        spread("_p_revenue").alias("project_revenue_spread"),
-        spread("_p_rate").alias("project_hourly_rate_spread"),
-        spread("_p_cost").alias("project_actual_cost_spread"))
+        F.col("_p_remaining_spread").alias("project_remaining_hours_spread"),
+        F.col("_p_hours_spread").alias("project_service_hours_spread"),
+        F.col("_p_revenue_spread").alias("project_revenue_spread"),
+        F.col("_p_rate_spread").alias("project_hourly_rate_spread"),
+        F.col("_p_cost_spread").alias("project_actual_cost_spread"))
     return out.select(*STAGE_COLUMNS, *STAGE_EXTRA_COLUMNS)
 
 

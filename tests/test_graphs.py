@@ -7,16 +7,16 @@ from decimal import Decimal
 
 import pytest
 
-from tallyframe.plans import projects, reference_sql, sales
+from tallyframe.plans import projects, sql_statement, sales
 from tests.compare import assert_same_rows
 
 
 def test_clusters_match_sql(spark, sf_dir):
-    assert_same_rows(sales.run_account_name_clusters(spark, sf_dir), reference_sql("account_name_clusters"), sf_dir)
+    assert_same_rows(sales.run_account_name_clusters(spark, sf_dir), sql_statement("account_name_clusters"), sf_dir)
 
 
 def test_rollup_matches_sql(spark, sf_dir):
-    assert_same_rows(projects.run_work_item_hours_rollup(spark, sf_dir), reference_sql("work_item_hours_rollup"),
+    assert_same_rows(projects.run_work_item_hours_rollup(spark, sf_dir), sql_statement("work_item_hours_rollup"),
                      sf_dir)
 
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from tallyframe.plans import ingest, publish, quality, reference_sql
+from tallyframe.plans import ingest, publish, quality, sql_statement
 from tallyframe.sources.files import export_csv, read_csv
 from tallyframe.sources.tables import ACCOUNT_MAP, LEDGER_ENTRIES, load
 from tests.compare import assert_same_rows
@@ -22,7 +22,7 @@ from tests.compare import assert_same_rows
 ])
 def test_matches_sql(spark, sf_dir, module, name):
     df = getattr(module, f"run_{name}")(spark, sf_dir)
-    assert_same_rows(df, reference_sql(name), sf_dir)
+    assert_same_rows(df, sql_statement(name), sf_dir)
 
 
 def test_reruns_do_not_double(spark, sf_dir):

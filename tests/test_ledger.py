@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from tallyframe.plans import ledger, reference_sql
+from tallyframe.plans import ledger, sql_statement
 from tests.compare import assert_same_rows
 
 
@@ -18,7 +18,7 @@ from tests.compare import assert_same_rows
 ])
 def test_matches_sql(spark, sf_dir, name):
     df = getattr(ledger, f"run_{name}")(spark, sf_dir)
-    assert_same_rows(df, reference_sql(name), sf_dir)
+    assert_same_rows(df, sql_statement(name), sf_dir)
 
 
 def test_distinct_parties_estimate(spark, sf_dir):

@@ -7,10 +7,10 @@ import os
 import pytest
 
 from tallyframe.catalog import JOBS
-from tallyframe.plans import available_reference_sql, reference_sql
+from tallyframe.plans import jobs_with_sql, sql_statement
 from tests.compare import assert_same_rows
 
-WITH_SQL = [n for n in JOBS if n in set(available_reference_sql())]
+WITH_SQL = [n for n in JOBS if n in set(jobs_with_sql())]
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +23,7 @@ def odd_dir(data_root):
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_odd_tables_match_sql(spark, odd_dir, name):
-    assert_same_rows(JOBS[name](spark, odd_dir), reference_sql(name), odd_dir)
+    assert_same_rows(JOBS[name](spark, odd_dir), sql_statement(name), odd_dir)
 
 
 @pytest.mark.parametrize("name", [n for n in JOBS if n not in WITH_SQL])

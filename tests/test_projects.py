@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallyframe.plans import projects, reference_sql
+from tallyframe.plans import projects, sql_statement
 from tests.compare import assert_same_rows
 
 
@@ -16,4 +16,4 @@ from tests.compare import assert_same_rows
 ])
 def test_matches_sql(spark, sf_dir, name):
     df = getattr(projects, f"run_{name}")(spark, sf_dir)
-    assert_same_rows(df, reference_sql(name), sf_dir)
+    assert_same_rows(df, sql_statement(name), sf_dir)

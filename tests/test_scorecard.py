@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from tallyframe.plans import reference_sql, scorecard
+from tallyframe.plans import sql_statement, scorecard
 from tests.compare import assert_same_rows
 
 
@@ -16,7 +16,7 @@ from tests.compare import assert_same_rows
 ])
 def test_matches_sql(spark, sf_dir, name):
     df = getattr(scorecard, f"run_{name}")(spark, sf_dir)
-    assert_same_rows(df, reference_sql(name), sf_dir)
+    assert_same_rows(df, sql_statement(name), sf_dir)
 
 
 def test_status_streak_and_trailing_average(spark):

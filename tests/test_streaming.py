@@ -8,7 +8,7 @@ import shutil
 
 import pytest
 
-from tallyframe.plans import reference_sql
+from tallyframe.plans import sql_statement
 from tallyframe.sources.tables import load
 from tallyframe.streaming import jobs
 from tests.compare import assert_same_rows
@@ -20,7 +20,7 @@ from tests.compare import assert_same_rows
 ])
 def test_matches_sql(spark, sf_dir, name):
     df = getattr(jobs, f"run_{name}")(spark, sf_dir)
-    assert_same_rows(df, reference_sql(name), sf_dir)
+    assert_same_rows(df, sql_statement(name), sf_dir)
 
 
 def test_restart_and_late_copies(spark, small_dir, scratch_dir):
