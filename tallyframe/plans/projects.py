@@ -32,7 +32,7 @@ from tallyframe.operators.allocation import allocate
 from tallyframe.operators.graph import ancestor_chains
 from tallyframe.operators.joins import collapse_min, count_per_key, latest_per_key
 from tallyframe.operators.ranking import rank_desc
-from tallyframe.session import stage_path
+from tallyframe.session import checkpointed, stage_path
 from tallyframe.sources.tables import load
 
 MONEY_RATE = "decimal(38,8)"
@@ -167,7 +167,9 @@ def stage_timesheets(entries: DataFrame, work_items: DataFrame, staff: DataFrame
     rows = enrich_entries(entries, work_items, staff, accounts, fx_rates)
     order = [F.col("customer_go_live_date").isNotNull(), F.col("project_id")]
     one = latest_per_key(rows, ["entry_id", "work_item_id"], order)
-    one = one.where(F.col("project_id").isNotNull())
+    # The row count per project joins back onto these rows; without materialising them the
+    # planner would run the ten joins and the de-duplication a second time for the count.
+    one = checkpointed(one.where(F.col("project_id").isNotNull()))
     totals = ["_p_remaining", "_p_hours", "_p_revenue", "_p_rate", "_p_cost"]
     one = allocate(one, ["project_id"], totals, zero_as_null=False)
     out = one.select(
