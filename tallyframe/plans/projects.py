@@ -412,20 +412,22 @@ RISK_RATIOS = [
 def project_risk_scores(risk: DataFrame) -> DataFrame:
     """Composite score: mean of the available z-scores of four risk shares; rank 1 = most at risk.
 
-    Means and population deviations are one global aggregate - exactly one
-    row, so broadcasting it is bounded - and the ranking is a distributed sort,
-    not a single-partition window.
+    Means and population deviations come from one global aggregate - eight
+    numbers, read once and applied as literals, so no join is needed - and
+    the ranking is a distributed sort, not a single-partition window.
     """
     ratios = risk.select("project_id", *[safe_div(n, d).alias(name) for name, n, d in RISK_RATIOS])
     stats = ratios.agg(*[F.avg(name).alias(f"{name}_mean") for name, _, _ in RISK_RATIOS],
-                       *[F.stddev_pop(name).alias(f"{name}_sd") for name, _, _ in RISK_RATIOS])
-    joined = ratios.withColumn("_one", F.lit(1)).join(F.broadcast(stats.withColumn("_one", F.lit(1))), "_one")
+                       *[F.stddev_pop(name).alias(f"{name}_sd") for name, _, _ in RISK_RATIOS]).first()
     zs = []
     for name, _, _ in RISK_RATIOS:
-        sd = F.col(f"{name}_sd")
-        z = F.when(F.col(name).isNotNull() & (sd != 0), (F.col(name) - F.col(f"{name}_mean")) / sd)
+        mean, sd = stats[f"{name}_mean"], stats[f"{name}_sd"]
+        if mean is None or sd is None or sd == 0:
+            z = F.lit(None).cast("double")
+        else:
+            z = (F.col(name) - F.lit(mean)) / F.lit(sd)
         zs.append(z.alias(f"{name}_z"))
-    scored = joined.select("project_id", *zs)
+    scored = ratios.select("project_id", *zs)
     z_cols = [F.col(f"{name}_z") for name, _, _ in RISK_RATIOS]
     present = sum(F.when(c.isNotNull(), 1).otherwise(0) for c in z_cols)
     total = sum(F.coalesce(c, F.lit(0.0)) for c in z_cols)

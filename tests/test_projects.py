@@ -17,3 +17,31 @@ from tests.compare import assert_same_rows
 def test_matches_sql(spark, sf_dir, name):
     df = getattr(projects, f"run_{name}")(spark, sf_dir)
     assert_same_rows(df, sql_statement(name), sf_dir)
+
+
+def test_risk_scores_match_a_brute_force(spark, sf_dir):
+    """z-scores, mean score and rank recomputed in plain Python from the risk inputs."""
+    import statistics
+
+    risk = projects.run_project_risk(spark, sf_dir).collect()
+    got = {r.project_id: r for r in projects.run_project_risk_scores(spark, sf_dir).collect()}
+
+    def ratio(n, d):
+        return None if d is None or n is None or float(d) == 0 else float(n) / float(d)
+
+    shares = {r.project_id: [ratio(r.rework_hours, r.total_hours), ratio(r.admin_hours, r.total_hours),
+                             ratio(r.unbilled, r.price), ratio(r.unknown_phase_rows, r.rows)] for r in risk}
+    zs = {}
+    for i in range(4):
+        vals = [v[i] for v in shares.values() if v[i] is not None]
+        mean, sd = statistics.fmean(vals), statistics.pstdev(vals)
+        for p, v in shares.items():
+            zs.setdefault(p, []).append(None if v[i] is None or sd == 0 else (v[i] - mean) / sd)
+    scores = {p: (statistics.fmean([x for x in z if x is not None]) if any(x is not None for x in z) else None)
+              for p, z in zs.items()}
+    for p, s in scores.items():
+        if s is None:
+            assert got[p].score is None and got[p].rank is None
+        else:
+            assert abs(got[p].score - s) < 1e-9
+            assert got[p].rank == 1 + sum(1 for t in scores.values() if t is not None and t > s + 1e-12)
