@@ -25,6 +25,7 @@ from tallyframe.functions.columns import (
     NO_DEPARTMENT, account_number_of, clamp, date_lit, fiscal_bounds, fiscal_year,
     month_end, month_start, path_level, safe_div, strip_party_code)
 from tallyframe.operators.periods import closed_month_end, month_ends_between, row_comparisons
+from tallyframe.operators.reshape import densify
 from tallyframe.sources.tables import BUDGET_MONTHS, load
 
 DEFAULT_AS_OF = dt.date(2026, 7, 15)
@@ -141,16 +142,10 @@ def dense_income_statement(ledger: DataFrame, chart: DataFrame, as_of: dt.date =
     Entity, account name and number match with plain equality, so a tuple with
     one of them NULL never finds its amounts and stays 0 throughout.
     """
-    last = closed_month_end(as_of)
     amounts = monthly_signed_amounts(ledger, chart, as_of).drop("fiscal_year")
-    per_tuple = amounts.groupBy(*DIMENSIONS).agg(
-        F.map_from_entries(F.collect_list(F.struct("month", "amount"))).alias("_by_month"))
     matchable = F.col("entity").isNotNull() & F.col("account_name").isNotNull() & F.col("account_number").isNotNull()
-    zero = F.lit(0).cast("decimal(28,2)")
-    dense = (per_tuple.select(*DIMENSIONS, "_by_month", F.explode(month_ends_between(start, last)).alias("month"))
-             .select(*DIMENSIONS, "month",
-                     F.when(matchable, F.coalesce(F.element_at("_by_month", F.col("month")), zero))
-                     .otherwise(zero).alias("amount")))
+    dense = densify(amounts, DIMENSIONS, "month", "amount", start, closed_month_end(as_of),
+                    matchable=matchable, fill=F.lit(0).cast("decimal(28,2)"))
     out = row_comparisons(dense, DIMENSIONS, "month", "amount")
     return out.select(fiscal_year("month").alias("fiscal_year"), "month", *DIMENSIONS, "amount",
                       "prior_month_amount", "trailing_3_avg", "prior_year_amount")

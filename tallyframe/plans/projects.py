@@ -32,6 +32,7 @@ from tallyframe.operators.allocation import allocate
 from tallyframe.operators.graph import ancestor_chains
 from tallyframe.operators.joins import collapse_min, count_per_key, latest_per_key
 from tallyframe.operators.ranking import rank_desc
+from tallyframe.operators.reshape import build_dimension
 from tallyframe.session import checkpointed, stage_path
 from tallyframe.sources.tables import load
 
@@ -223,17 +224,17 @@ def dim_currency(stg: DataFrame) -> DataFrame:
 
 
 def dim_customer(stg: DataFrame) -> DataFrame:
-    return stg.select(
-        hash_key("customer_id").alias("customer_key"), "customer_id", "customer_name",
-        F.col("customer_go_live_date").alias("go_live_date"), F.col("customer_tier").alias("tier"),
-        F.col("customer_region").alias("region"), F.col("customer_status").alias("status")).distinct()
+    return build_dimension(stg, "customer_id", "customer_key", [
+        "customer_id", "customer_name", F.col("customer_go_live_date").alias("go_live_date"),
+        F.col("customer_tier").alias("tier"), F.col("customer_region").alias("region"),
+        F.col("customer_status").alias("status")])
 
 
 def dim_project(stg: DataFrame) -> DataFrame:
-    return stg.select(
-        hash_key("project_id").alias("project_key"), "project_id", "project_name", "project_type", "project_size",
-        "sysid", F.col("project_state").alias("state"), F.col("project_start_date").alias("start_date"),
-        F.col("project_due_date").alias("due_date"), "project_manager_name").distinct()
+    return build_dimension(stg, "project_id", "project_key", [
+        "project_id", "project_name", "project_type", "project_size", "sysid", F.col("project_state").alias("state"),
+        F.col("project_start_date").alias("start_date"), F.col("project_due_date").alias("due_date"),
+        "project_manager_name"])
 
 
 # Role labels of the people dimension, paired with their staged name columns.
@@ -251,9 +252,9 @@ def dim_user(stg: DataFrame) -> DataFrame:
 
 
 def dim_work_item(stg: DataFrame) -> DataFrame:
-    return stg.select(
-        hash_key("work_item_id").alias("work_item_key"), "work_item_id", "work_item_name", "implementation_type",
-        "phase", "track_status", "billable", "utilization_category").distinct()
+    return build_dimension(stg, "work_item_id", "work_item_key", [
+        "work_item_id", "work_item_name", "implementation_type", "phase", "track_status", "billable",
+        "utilization_category"])
 
 
 def fact_timesheet(stg: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import statistics
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -53,3 +55,20 @@ def test_month_spine_is_bounded_and_ordered(spark):
                                    dt.date(2025, 2, 28)]
     empty = spark.range(1).select(F.explode(month_ends_between(dt.date(2025, 3, 1), dt.date(2025, 1, 1)))).count()
     assert empty == 0
+
+
+def test_densify_fills_gaps_and_respects_matchable(spark):
+    from tallyframe.operators.periods import row_comparisons
+    from tallyframe.operators.reshape import densify
+
+    rows = [("A", dt.date(2025, 1, 31), 10.0), ("A", dt.date(2025, 2, 28), 20.0), ("A", dt.date(2025, 4, 30), 40.0),
+            (None, dt.date(2025, 2, 28), 5.0)]
+    df = spark.createDataFrame(rows, "k string, month date, amount double")
+    dense = densify(df, ["k"], "month", "amount", dt.date(2025, 1, 31), dt.date(2025, 4, 30),
+                    matchable=F.col("k").isNotNull(), fill=F.lit(0.0))
+    got = {(r.k, r.month.month): r.amount for r in dense.collect()}
+    assert got == {("A", 1): 10.0, ("A", 2): 20.0, ("A", 3): 0.0, ("A", 4): 40.0,
+                   (None, 1): 0.0, (None, 2): 0.0, (None, 3): 0.0, (None, 4): 0.0}
+    april = [r for r in row_comparisons(dense, ["k"], "month", "amount").collect()
+             if r.k == "A" and r.month.month == 4][0]
+    assert april.prior_month_amount == 0.0 and april.trailing_3_avg == pytest.approx(10.0)
