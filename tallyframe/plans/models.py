@@ -16,14 +16,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import month_index, month_start
+from tallyframe.functions.columns import month_index
 from tallyframe.plans import ledger
 from tallyframe.plans.projects import distinct_entries
 from tallyframe.plans.sales import eligible_cases
 from tallyframe.sources.tables import load
 
-SEED = 7
-
 
 def _signed_log(c: Column) -> Column:
     """Sign-preserving log scale for money, NULL read as 0."""

@@ -23,14 +23,14 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import (
     MISSING, clean_label, hash_key, month_start, safe_div, truthy, ts_lit)
 from tallyframe.operators.allocation import allocate
 from tallyframe.operators.graph import ancestor_chains
-from tallyframe.operators.joins import collapse_min, count_per_key, latest_per_key
+from tallyframe.operators.joins import collapse_min, latest_per_key
 from tallyframe.operators.ranking import rank_desc
 from tallyframe.operators.reshape import build_dimension
 from tallyframe.session import checkpointed, stage_path

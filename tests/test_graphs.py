@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-import pytest
-
 from tallyframe.plans import projects, sql_statement, sales
 from tests.compare import assert_same_rows
 
