@@ -104,15 +104,22 @@ def enrich_entries(entries: DataFrame, work_items: DataFrame, staff: DataFrame,
     people = staff.select("staff_id", "display_name", "region_id")
     rates = best_rates(fx_rates)
 
-    df = entries.join(wi, entries.work_item_id == F.col("wo_id"), "left")
-    df = df.withColumn("_project", F.coalesce(F.col("wo_project_id"), entries.project_id))
-    df = df.join(pr, F.col("_project") == F.col("pr_id"), "left")
-    df = df.join(cus, F.col("pr_customer_id") == F.col("cus_id"), "left")
-    for role, key in [("cb", entries.created_by), ("ab", entries.approved_by), ("rb", entries.reported_by),
+    # Project and customer attributes are attached on the (smaller) work item side first, so the
+    # large entry table is shuffled once, on work_item_id.  Only entries whose work item names no
+    # project fall back to their own project id, in a second, usually small, lookup.
+    project_side = pr.join(cus, F.col("pr_customer_id") == F.col("cus_id"), "left")
+    project_cols = project_side.columns
+    item_side = wi.join(project_side, F.col("wo_project_id") == F.col("pr_id"), "left")
+    joined = entries.join(item_side, F.col("work_item_id") == F.col("wo_id"), "left")
+    direct = joined.where(F.col("wo_project_id").isNotNull())
+    fallback = (joined.where(F.col("wo_project_id").isNull()).drop(*project_cols)
+                .join(project_side, F.col("project_id") == F.col("pr_id"), "left"))
+    df = direct.unionByName(fallback)
+    for role, key in [("cb", F.col("created_by")), ("ab", F.col("approved_by")), ("rb", F.col("reported_by")),
                       ("pm", F.col("wo_manager_id"))]:
         p = _lookup(people, "staff_id", role, {"name": "display_name", "region": "region_id"})
         df = df.join(p, key == F.col(f"{role}_key"), "left")
-    for tag, cur in [("bill", entries.billing_currency), ("cost", F.col("wo_cost_currency")),
+    for tag, cur in [("bill", F.col("billing_currency")), ("cost", F.col("wo_cost_currency")),
                      ("net", F.col("pr_net_currency")), ("hr", F.col("pr_rate_currency"))]:
         r = _lookup(rates, "currency", tag, {"rate": "rate"})
         df = df.join(r, cur == F.col(f"{tag}_key"), "left")
@@ -121,7 +128,7 @@ def enrich_entries(entries: DataFrame, work_items: DataFrame, staff: DataFrame,
         return (value * F.col(f"{rate}_rate")).cast(MONEY_RATE)
 
     return df.select(
-        entries.entry_id, entries.external_id, F.col("wo_id").alias("work_item_id"),
+        F.col("entry_id"), F.col("external_id"), F.col("wo_id").alias("work_item_id"),
         F.col("pr_id").alias("project_id"), F.col("pr_customer_id").alias("customer_id"),
         F.coalesce("pr_name", F.lit(MISSING)).alias("project_name"),
         clean_label("pr_type").alias("project_type"), clean_label("pr_size").alias("project_size"),
@@ -131,16 +138,16 @@ def enrich_entries(entries: DataFrame, work_items: DataFrame, staff: DataFrame,
         clean_label("wo_phase").alias("phase"), clean_label("wo_track").alias("track_status"),
         F.coalesce("wo_billable", F.lit(MISSING)).alias("billable"),
         clean_label("wo_util").alias("utilization_category"),
-        entries.created_on, entries.duration_value, entries.regular_hours, entries.charged, entries.comment,
+        F.col("created_on"), F.col("duration_value"), F.col("regular_hours"), F.col("charged"), F.col("comment"),
         F.coalesce("cb_name", F.lit(MISSING)).alias("created_by_name"),
         F.coalesce("ab_name", F.lit(MISSING)).alias("approved_by_name"),
         F.coalesce("rb_name", F.lit(MISSING)).alias("reported_by_name"),
         F.coalesce("pm_name", F.lit(MISSING)).alias("project_manager_name"),
         clean_label("cb_region").alias("user_region"),
-        entries.billing_currency,
-        money(entries.billing_rate, "bill").alias("billing_rate"),
-        money(entries.cost_value, "bill").alias("cost_value"),
-        money(entries.price_value, "bill").alias("price_value"),
+        F.col("billing_currency"),
+        money(F.col("billing_rate"), "bill").alias("billing_rate"),
+        money(F.col("cost_value"), "bill").alias("cost_value"),
+        money(F.col("price_value"), "bill").alias("price_value"),
         money(F.col("wo_actual_cost"), "cost").alias("work_item_actual_cost"),
         F.col("pr_rate_currency").alias("hourly_rate_currency"),
         F.col("pr_net_currency").alias("services_net_currency"),
