@@ -7,8 +7,9 @@ shared work folder; every dimension, fact and roll-up reads that table.
 
 Plan shape at scale:
 
-* work items and time entries are both large: the entry -> work item and
-  entry -> project lookups are shuffle joins on the work item id;
+* work items and time entries are both large: the distinct (work item,
+  project) id pairs of the entries are resolved first, and the entries join
+  the resolved pairs once - a single shuffle of the large table;
 * the latest customer link is picked inside the project row (no shuffle);
 * people and currency rates are lookups: the planner broadcasts them only
   while their size stays under the broadcast threshold, else sort-merge joins;
@@ -104,17 +105,16 @@ def enrich_entries(entries: DataFrame, work_items: DataFrame, staff: DataFrame,
     people = staff.select("staff_id", "display_name", "region_id")
     rates = best_rates(fx_rates)
 
-    # Project and customer attributes are attached on the (smaller) work item side first, so the
-    # large entry table is shuffled once, on work_item_id.  Only entries whose work item names no
-    # project fall back to their own project id, in a second, usually small, lookup.
+    # Each entry's work item, project and customer depend only on its (work_item_id, project_id)
+    # pair.  The distinct pairs (a partial aggregate, far smaller than the entries) are resolved
+    # against work items, projects and accounts first; the entries then join the resolved pairs
+    # once, on both ids with NULL-safe equality, so the large table is shuffled a single time.
     project_side = pr.join(cus, F.col("pr_customer_id") == F.col("cus_id"), "left")
-    project_cols = project_side.columns
-    item_side = wi.join(project_side, F.col("wo_project_id") == F.col("pr_id"), "left")
-    joined = entries.join(item_side, F.col("work_item_id") == F.col("wo_id"), "left")
-    direct = joined.where(F.col("wo_project_id").isNotNull())
-    fallback = (joined.where(F.col("wo_project_id").isNull()).drop(*project_cols)
-                .join(project_side, F.col("project_id") == F.col("pr_id"), "left"))
-    df = direct.unionByName(fallback)
+    pairs = entries.select(F.col("work_item_id").alias("_k_wi"), F.col("project_id").alias("_k_pj")).distinct()
+    resolved = (pairs.join(wi, F.col("_k_wi") == F.col("wo_id"), "left")
+                .join(project_side, F.coalesce(F.col("wo_project_id"), F.col("_k_pj")) == F.col("pr_id"), "left"))
+    df = entries.join(resolved, F.col("work_item_id").eqNullSafe(F.col("_k_wi"))
+                      & F.col("project_id").eqNullSafe(F.col("_k_pj")), "left").drop("_k_wi", "_k_pj")
     for role, key in [("cb", F.col("created_by")), ("ab", F.col("approved_by")), ("rb", F.col("reported_by")),
                       ("pm", F.col("wo_manager_id"))]:
         p = _lookup(people, "staff_id", role, {"name": "display_name", "region": "region_id"})
