@@ -45,3 +45,24 @@ def test_risk_scores_match_a_brute_force(spark, sf_dir):
         else:
             assert abs(got[p].score - s) < 1e-9
             assert got[p].rank == 1 + sum(1 for t in scores.values() if t is not None and t > s + 1e-12)
+
+
+def test_hours_quantiles_are_within_one_percent_of_exact_ranks(spark, sf_dir):
+    import math
+    from collections import defaultdict
+
+    got = {r.project_id: r for r in projects.run_approx_hours_quantiles(spark, sf_dir).collect()}
+    entries = spark.read.parquet(f"{sf_dir}/time_entries.parquet").dropDuplicates()
+    groups = defaultdict(list)
+    for r in entries.where("duration_value IS NOT NULL").select("project_id", "duration_value").collect():
+        groups[r.project_id].append(float(r.duration_value))
+    assert set(groups) == set(got)
+    for pid, vals in groups.items():
+        vals.sort()
+        n = len(vals)
+        assert got[pid].entries == n
+        for q, est in [(0.5, got[pid].p50), (0.9, got[pid].p90), (0.99, got[pid].p99)]:
+            target = math.ceil(q * n)
+            lo = sum(1 for v in vals if v < est) + 1
+            hi = sum(1 for v in vals if v <= est)
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n, (pid, q)
