@@ -23,26 +23,30 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Component label (least node id) of every node.
+    """Component label (least node) of every node.
 
-    ``nodes`` has column ``node``; ``links`` has (``node``, ``key``): nodes
-    sharing a key are connected.  Each round, every key takes the least label
-    of its nodes and every node the least label of its keys; the loop stops
-    when no label changes (rounds grow with the component diameter).
+    ``nodes`` has column ``node``; ``links`` has (``node``, ``key``): nodes sharing a key are connected.  Each
+    key becomes a star around its least node.  Rounds then alternate between hanging every node's greater
+    neighbours, and its lesser ones, onto the least of them, until only stars are left; their number grows
+    with the logarithm of the component size, not with the longest chain of links.
     """
-    links = _cut(links.select("node", "key").distinct())
-    labels = _cut(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(MAX_ROUNDS):
-        key_min = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        node_min = links.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("candidate"))
-        updated = (labels.join(node_min, "node", "left")
-                   .select("node", F.least("label", F.coalesce("candidate", "label")).alias("label"),
-                           (F.col("candidate") < F.col("label")).alias("_changed")))
-        updated = _cut(updated)
-        if updated.where(F.col("_changed")).isEmpty():
-            return updated.drop("_changed")
-        labels = updated.drop("_changed")
-    raise RuntimeError("connected components did not converge")
+    stars = links.select("node", "key").distinct()
+    centres = stars.groupBy("key").agg(F.min("node").alias("v"))
+    edges = _cut(stars.join(centres, "key").select(F.col("node").alias("u"), "v").where("u != v").distinct())
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        hung = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        hung = _cut(hung)
+        least = hung.groupBy("u").agg(F.min("v").alias("m"))
+        below = hung.join(least, "u")
+        after = _cut(below.select(F.col("v").alias("u"), F.col("m").alias("v"))
+                     .unionByName(below.select("u", F.col("m").alias("v"))).where("u != v").distinct())
+        if after.join(edges, ["u", "v"], "left_anti").isEmpty() and edges.join(after, ["u", "v"], "left_anti").isEmpty():
+            break
+        edges = after
+    return (nodes.select("node").distinct().join(after.withColumnRenamed("u", "node"), "node", "left")
+            .select("node", F.coalesce("v", "node").alias("label")))
 
 
 def ancestor_chains(items: DataFrame) -> DataFrame:
