@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.llm.numbering import rows_named
 from tallyframe.session import checkpointed
 from tallyframe.sources.tables import load
 
@@ -32,12 +33,13 @@ def copy_groups(docs: DataFrame, digest: Callable[[Column], Column] = md5_bytes)
 
     Of equal texts the row with the most characters stays, then the one with the smallest ``doc_id`` (NULL
     first); of rows that repeat both, any one.  NULL counts as the empty text, and empty texts equal each other.
-    Returns doc_id, keep_id (``doc_id`` of the row that stays), group_size, kept, text_sha256, digest.
+    Returns doc_id, keep_id (``doc_id`` of the row that stays), group_size, kept, text_sha256, text_hash.
     """
     text = squeezed(F.col("text"))
     rows = checkpointed(docs.select(
         "doc_id", digest(text).alias("digest"), F.sha2(text, 256).alias("text_sha256"),
-        F.char_length(F.coalesce("text", F.lit(""))).alias("_chars"), F.monotonically_increasing_id().alias("_row")))
+        F.char_length(F.coalesce("text", F.lit(""))).alias("_chars"), F.monotonically_increasing_id().alias("_row"),
+        F.xxhash64("text").alias("text_hash")))
     shared = rows.groupBy("digest").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("digest")
     texts = (docs.select(digest(text).alias("digest"), text.alias("_text"))
              .join(shared, "digest", "left_semi").groupBy("digest", "_text").agg(F.lit(1).alias("_one")))
@@ -50,19 +52,14 @@ def copy_groups(docs: DataFrame, digest: Callable[[Column], Column] = md5_bytes)
         F.min(F.struct((-F.col("_chars")).alias("c"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))).alias("_best"))
     return rows.join(best, ["digest", "_apart"]).select(
         "doc_id", F.col("_best.id").alias("keep_id"), "group_size", (F.col("_row") == F.col("_best.row")).alias("kept"),
-        "text_sha256", "digest")
+        "text_sha256", "text_hash")
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``copy_groups`` keeps, one for each text, with their columns unchanged."""
-    kept = copy_groups(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
-    marked = docs.withColumn("_own", md5_bytes(squeezed(F.col("text"))))
-    same = (marked["_own"] == kept["_digest"]) & marked["doc_id"].eqNullSafe(kept["_id"])
-    first = Window.partitionBy("_own", "doc_id").orderBy(F.char_length("text").desc_nulls_last(), "text")
-    return (marked.join(kept, same, "left_semi").withColumn("_nth", F.row_number().over(first)).where("_nth = 1")
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    return rows_named(docs, copy_groups(docs).where("kept"))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy groups of the whole ``documents`` table."""
-    return copy_groups(load(spark, tables_dir, "documents")).drop("digest")
+    return copy_groups(load(spark, tables_dir, "documents")).drop("text_hash")

@@ -1,4 +1,4 @@
-"""Gapless numbers within groups of any size, without gathering a group in one task."""
+"""Numbering and picking rows without gathering a group in one task."""
 
 from __future__ import annotations
 
@@ -28,3 +28,14 @@ def number_rows(stored: DataFrame, keys: Sequence[str], order: Sequence[str | Co
     moved = sizes.select("_piece", *keys, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_moved"))
     numbered = stored.withColumn("_local", local).join(moved, ["_piece", *keys])
     return numbered.withColumn(name, F.col("_moved") + F.col("_local") - 1).drop("_piece", "_local", "_moved")
+
+
+def rows_named(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``kept`` names by ``doc_id`` and ``text_hash`` (xxhash64 of the text), with their
+    columns unchanged.  Of rows that repeat both, one is returned."""
+    names = kept.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    marked = docs.withColumn("_own", F.xxhash64("text"))
+    same = (marked["_own"] == names["_hash"]) & marked["doc_id"].eqNullSafe(names["_id"])
+    first = F.row_number().over(Window.partitionBy("_own", "doc_id").orderBy(F.lit(1)))
+    return (marked.join(names, same, "left_semi").withColumn("_nth", first).where("_nth = 1")
+            .select(*[F.col(f"`{c}`") for c in docs.columns]))
