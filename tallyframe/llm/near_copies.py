@@ -34,6 +34,7 @@ WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 CHOICES = 3
+SAMPLE = 48
 BUCKET = 2000
 WORD = re.compile(r"\w+")
 
@@ -75,15 +76,20 @@ def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
 
 
 def choose(tokens: np.ndarray, path: int) -> np.ndarray:
-    """The sampled tokens of a set at a path, as the paths that lead on: ``CHOICES`` of them on average.
+    """The chosen tokens of a set at a path, as the paths that lead on: ``CHOICES`` of them on average.
 
-    Whether a token is sampled depends on the token, the path and the size of the set only, so alike sets
+    Whether a token is chosen depends on the token, the path and the size of the set only, so alike sets
     make alike choices.
     """
     drawn = mixed(tokens.astype("uint64") ^ mixed(np.array([path & (1 << 64) - 1], "uint64")))
     return mixed(drawn[drawn < np.uint64(min(CHOICES / max(len(tokens), 1), 1 - 1e-9) * 2.0 ** 64)]).astype("int64")
 
 
+def sampled(tokens: np.ndarray) -> np.ndarray:
+    """``SAMPLE`` tokens of a set on average, the same ones of alike sets, from which paths past the first choose."""
+    return tokens[mixed(tokens) <= np.uint64(min(SAMPLE / max(len(tokens), 1), 1 - 1e-9) * 2.0 ** 64)]
+
+
 def runs_for(recall: float, similarity: float) -> int:
     """Runs after which a pair at the threshold has met with the given chance, however deep its path.
 
@@ -157,14 +163,14 @@ def compare(frame: pd.DataFrame, threshold: float) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["class", "links", "with"])
 
 
-def split_buckets(paths: DataFrame, sets: DataFrame, limit: int) -> DataFrame:
+def split_buckets(paths: DataFrame, samples: DataFrame, limit: int) -> DataFrame:
     """Follow (``bucket``, ``class``) down to buckets of at most ``limit``, or of sets that choices don't part.
 
     Returns bucket, class and size; buckets of one class are dropped.
     """
     def further(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            on = [choose(tokens, path) for path, tokens in zip(frame["bucket"], frame.pop("tokens"))]
+            on = [choose(tokens, path) for path, tokens in zip(frame["bucket"], frame.pop("sample"))]
             yield frame.assign(next=on).explode("next").dropna().astype({"next": "int64"})
 
     done = []
@@ -175,7 +181,7 @@ def split_buckets(paths: DataFrame, sets: DataFrame, limit: int) -> DataFrame:
         large = sized.where(F.col("size") > limit)
         if large.isEmpty():
             break
-        chosen = checkpointed(large.join(sets.select("class", "tokens"), "class").select("bucket", "size", "class", "tokens")
+        chosen = checkpointed(large.join(samples, "class").select("bucket", "size", "class", "sample")
                               .mapInPandas(further, "bucket long, size long, class binary, next long"))
         alike = (chosen.groupBy("bucket", "size", "next").agg(F.count(F.lit(1)).alias("_n")).where("2 * _n > size")
                  .select("bucket").distinct())
@@ -187,6 +193,19 @@ def split_buckets(paths: DataFrame, sets: DataFrame, limit: int) -> DataFrame:
     return leaves
 
 
+def several_meetings(leaves: DataFrame) -> DataFrame:
+    """``leaves`` without what can't add a link.
+
+    A similar pair shares most of its choices and so meets again and again: a class that meets others once only
+    is like none of them.  Of buckets with the same members, one is enough.
+    """
+    often = leaves.groupBy("class").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("class")
+    leaves = checkpointed(leaves.drop("size").join(often, "class", "left_semi"))
+    alike = leaves.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.sum(F.xxhash64("class").cast("decimal(38)")).alias("_sum"))
+    kept = alike.where("size > 1").groupBy("size", "_sum").agg(F.min("bucket").alias("bucket")).drop("_sum")
+    return checkpointed(leaves.join(kept, "bucket"))
+
+
 def near_copy_groups(docs: DataFrame, threshold: float = SIMILARITY, recall: float = RECALL, words: int = WORDS,
                      limit: int = BUCKET) -> DataFrame:
     """One row for each row of ``docs`` (``doc_id``, ``text``) with the group of near copies that it belongs to.
@@ -202,18 +221,22 @@ def near_copy_groups(docs: DataFrame, threshold: float = SIMILARITY, recall: flo
             sets = [shingles(text, words) for text in frame.pop("text")]
             frame["paths"] = [np.concatenate([choose(s, run) for run in range(runs)]) for s in sets]
             frame["class"] = [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
+            frame["sample"] = [sampled(s).view("int64") for s in sets]
             frame["tokens"] = [(s >> np.uint64(32)).astype("uint32").view("int32") for s in sets]
             yield frame.astype({"doc_id": "Int64"})
 
-    rows = checkpointed(docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInPandas(
-        read, "doc_id long, text_hash long, class binary, paths array<long>, tokens array<int>"))
+    read_rows = checkpointed(docs.select(
+        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("row"), "text",
+    ).mapInPandas(read, "doc_id long, text_hash long, row long, class binary, paths array<long>, sample array<long>, tokens array<int>"))
+    rows = checkpointed(read_rows.drop("tokens"))
     known = rows.where(F.col("class").isNotNull())
-    classes = known.groupBy("class").agg(F.count(F.lit(1)).alias("members"), F.min(F.struct("doc_id", "text_hash")).alias("first"))
-    paths = known.select("class", F.explode("paths").alias("bucket")).distinct()
-    sets = known.select("class", "tokens")
-    leaves = checkpointed(split_buckets(paths, sets.dropDuplicates(["class"]), limit))
-    met = leaves.groupBy("class").agg(F.sort_array(F.collect_set("bucket")).alias("paths"))
-    sets = checkpointed(sets.join(met, "class").dropDuplicates(["class"]).join(classes.select("class", "members"), "class"))
+    classes = checkpointed(known.groupBy("class").agg(
+        F.count(F.lit(1)).alias("members"), F.min(F.struct("doc_id", "text_hash")).alias("first"), F.min("row").alias("row")))
+    known = known.join(classes.select("row"), "row", "left_semi")
+    leaves = split_buckets(known.select("class", F.explode("paths").alias("bucket")), known.select("class", "sample"), limit)
+    leaves = several_meetings(checkpointed(leaves))
+    met = leaves.groupBy("class").agg(F.sort_array(F.collect_set("bucket")).alias("paths")).join(classes.drop("first"), "class")
+    sets = read_rows.select("row", "tokens").join(met, "row").drop("row")
     blocks = F.ceil(F.col("size") / limit).cast("int")
     own = F.pmod(F.xxhash64("class"), blocks).cast("int")
     # A bucket of one block is compared as it is; of more, each block meets itself and every other one.
