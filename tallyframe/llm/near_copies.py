@@ -221,14 +221,14 @@ def near_copy_groups(docs: DataFrame, threshold: float = SIMILARITY, recall: flo
             sets = [shingles(text, words) for text in frame.pop("text")]
             frame["paths"] = [np.concatenate([choose(s, run) for run in range(runs)]) for s in sets]
             frame["class"] = [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-            frame["sample"] = [sampled(s).view("int64") for s in sets]
+            frame["sample"] = [(sampled(s) >> np.uint64(32)).astype("uint32").view("int32") for s in sets]
             frame["tokens"] = [(s >> np.uint64(32)).astype("uint32").view("int32") for s in sets]
             yield frame.astype({"doc_id": "Int64"})
 
     read_rows = checkpointed(docs.select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("row"), "text",
-    ).mapInPandas(read, "doc_id long, text_hash long, row long, class binary, paths array<long>, sample array<long>, tokens array<int>"))
-    rows = checkpointed(read_rows.drop("tokens"))
+    ).mapInPandas(read, "doc_id long, text_hash long, row long, class binary, paths array<long>, sample array<int>, tokens array<int>"))
+    rows = read_rows.drop("tokens")
     known = rows.where(F.col("class").isNotNull())
     classes = checkpointed(known.groupBy("class").agg(
         F.count(F.lit(1)).alias("members"), F.min(F.struct("doc_id", "text_hash")).alias("first"), F.min("row").alias("row")))
