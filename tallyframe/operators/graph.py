@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from tallyframe.session import checkpointed
 
-MAX_ROUNDS = 10_000
-
 
 def _cut(df: DataFrame) -> DataFrame:
     return checkpointed(df)
@@ -65,7 +63,7 @@ def ancestor_chains(items: DataFrame) -> DataFrame:
                             F.array(F.col("id")).alias("path"))
     frontier = _cut(frontier)
     levels = [frontier.select("item", F.col("cur").alias("ancestor"), "depth")]
-    for _ in range(MAX_ROUNDS):
+    while True:
         step = (frontier.join(parents, "cur")
                 .where(~F.array_contains(F.col("path"), F.col("next")))
                 .select("item", F.col("next").alias("cur"), (F.col("depth") + 1).alias("depth"),

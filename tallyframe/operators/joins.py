@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and top-row-per-key lookups."""
+"""Join helpers: one row or one count per key."""
 
 from __future__ import annotations
 
@@ -7,28 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables (chart of accounts, rates, calendars) stay far below this;
-# anything larger falls back to a shuffled sort-merge join.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    Lookups inside the reporting jobs are left to the planner, which
-    broadcasts a side only while its estimated size is under
-    ``spark.sql.autoBroadcastJoinThreshold`` (AQE re-checks with runtime
-    sizes).  This helper is for callers that want a hard row bound instead.
-
-    The check runs ``limit(max_rows + 1).count()``, which stops reading as soon
-    as the bound is exceeded, so it stays cheap for huge inputs.  Beyond the
-    bound the frame is returned unmarked and Spark plans a shuffle join (with
-    AQE free to pick a broadcast later from real runtime sizes).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                    value_cols: Sequence[str] | None = None) -> DataFrame:

@@ -29,11 +29,6 @@ def closed_month_end(as_of: dt.date) -> dt.date:
     return first - dt.timedelta(days=1)
 
 
-def month_spine(spark, start: dt.date, as_of: dt.date) -> DataFrame:
-    """One row per closed month end from ``start``'s month; bounded by the calendar, not the data."""
-    return spark.range(1).select(F.explode(month_ends_between(start, closed_month_end(as_of))).alias("month"))
-
-
 def row_comparisons(df: DataFrame, keys: Sequence[str], month: str, value: str,
                     prefix: str = "") -> DataFrame:
     """Prior row, 12 rows back and mean of up to 3 preceding rows, by row position."""

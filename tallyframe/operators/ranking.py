@@ -7,7 +7,7 @@ and buffer all of them.  ``row_number_in_group`` splits such groups instead:
 1. range-partition on (group keys, order keys) - a hot group spans several
    partitions because its order values differ;
 2. number rows within each (partition, group) piece;
-3. count the pieces and turn the counts into running offsets per group - a
+3. store the numbered rows, count the pieces and turn the counts into running offsets per group - a
    window over one row per piece, tiny next to the data;
 4. add each piece's offset to its local numbers.
 
@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.session import checkpointed
+
 
 def _order_cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(o).asc_nulls_last() if isinstance(o, str) else o for o in order]
@@ -35,7 +37,8 @@ def row_number_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str
     sort_cols = [F.col(k).asc_nulls_last() for k in keys] + order_cols
     ranged = df.repartitionByRange(n, *sort_cols).withColumn("_piece", F.spark_partition_id())
     local = F.row_number().over(Window.partitionBy("_piece", *keys).orderBy(*order_cols))
-    numbered = ranged.withColumn("_local", local)
+    # Range boundaries are sampled anew each time the plan runs: both uses below need the same stored pieces.
+    numbered = checkpointed(ranged.withColumn("_local", local))
     pieces = numbered.groupBy("_piece", *keys).agg(F.max("_local").alias("_size"))
     before = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import account_number_of
 from tallyframe.session import stage_path
-from tallyframe.sources.files import replace_partitions, replace_table
+from tallyframe.sources.files import read_if_there, replace_partitions, replace_table
 from tallyframe.sources.tables import LEDGER_ENTRIES, TIME_ENTRIES, load, table_path
 
 LEDGER_COLUMNS = [f.name for f in LEDGER_ENTRIES.fields]
@@ -97,8 +97,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str, key: str, wor
     """
     incoming = batch.dropDuplicates([key]).withColumn("_bucket", _bucket(key, buckets))
     touched = incoming.select("_bucket").distinct()
-    if _exists(spark, table):
-        current = spark.read.parquet(table)
+    current = read_if_there(spark, table)
+    if current is not None:
         kept = (current.join(touched, "_bucket", "left_semi")
                 .join(incoming.select(key), key, "left_anti"))
         merged = kept.unionByName(incoming.select(*current.columns))
@@ -109,39 +109,30 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str, key: str, wor
     replace_partitions(spark.read.parquet(staged), table, ["_bucket"])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def _completed(spark: SparkSession, log_path: str) -> set[str]:
-    if not _exists(spark, log_path):
-        return set()
-    return {r.batch for r in spark.read.parquet(log_path).select("batch").distinct().collect()}
+    log = read_if_there(spark, log_path)
+    return {r.batch for r in log.select("batch").distinct().collect()} if log is not None else set()
 
 
 def ledger_upsert(spark: SparkSession, ledger: DataFrame, table: str, work: str,
                   years: Sequence[int] | None = None) -> DataFrame:
     """Apply yearly ledger batches in order, merging each by entry id; resume skips applied batches.
 
-    A small log of applied batch names sits next to the table; a stop between
+    A small log of applied batches, each with a hash of its rows, sits next to the table, so that a changed batch
+    is applied again; a stop between
     the merge and the log entry only means the batch is merged again, which
     leaves the table unchanged.
     """
     log_path = os.path.join(work, "applied_batches")
-    if years is None:
-        years = sorted(r.book_year for r in ledger.select("book_year").distinct().collect()
-                       if r.book_year is not None)
+    content = ledger.groupBy("book_year").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*ledger.columns).cast("decimal(38)")).alias("hash"))
+    batches = {r.book_year: f"book_year={r.book_year} rows={r.rows} hash={r.hash}" for r in content.collect()}
     done = _completed(spark, log_path)
-    for year in years:
-        name = f"book_year={year}"
-        if name in done:
+    for year in sorted(y for y in batches if y is not None) if years is None else years:
+        if year not in batches or batches[year] in done:
             continue
-        merge_batch(spark, ledger.where(F.col("book_year") == year), table, "entry_id", os.path.join(work, name))
-        spark.createDataFrame([(name,)], "batch string").write.mode("append").parquet(log_path)
+        merge_batch(spark, ledger.where(F.col("book_year") == year), table, "entry_id", os.path.join(work, f"book_year={year}"))
+        spark.createDataFrame([(batches[year],)], "batch string").write.mode("append").parquet(log_path)
     return spark.read.parquet(table).select(*LEDGER_COLUMNS)
 
 

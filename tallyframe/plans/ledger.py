@@ -16,6 +16,7 @@ per task; the comparison windows run on the aggregated months only.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,7 +27,7 @@ from tallyframe.functions.columns import (
     month_end, month_start, path_level, safe_div, strip_party_code)
 from tallyframe.operators.periods import closed_month_end, month_ends_between, row_comparisons
 from tallyframe.operators.reshape import densify
-from tallyframe.sources.tables import BUDGET_MONTHS, load
+from tallyframe.sources.tables import load
 
 DEFAULT_AS_OF = dt.date(2026, 7, 15)
 DENSE_START = dt.date(2023, 7, 31)
@@ -160,9 +161,9 @@ def account_month_grid(chart: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
 
 
 def budget_long(budget: DataFrame) -> DataFrame:
-    """Wide budget (one money column per month) to one row per line and month, NULL cells kept."""
+    """Wide budget (one money column ``m_YYYY_MM`` per month) to one row per line and month, NULL cells kept."""
     ids = ["account_type", "account_number", "account_name", "subsidiary", "department"]
-    present = [c for c in BUDGET_MONTHS if c in budget.columns]
+    present = [c for c in budget.columns if re.fullmatch(r"m_\d{4}_\d{2}", c)]
     long = budget.unpivot(ids, present, "period", "amount")
     month = F.make_date(F.substr("period", F.lit(3), F.lit(4)).cast("int"),
                         F.substr("period", F.lit(8), F.lit(2)).cast("int"), F.lit(1))

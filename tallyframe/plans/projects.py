@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -204,13 +205,14 @@ def staged_table(spark: SparkSession, tables_dir: str, refresh: bool = False) ->
     job starts from a Parquet scan (with column pruning) instead of
     recomputing it, and a lost executor only costs re-reading files.  Within
     one application the written table is reused by every later job on the same
-    input folder; pass ``refresh=True`` after the inputs change.
+    input folder; pass ``refresh=True`` after the inputs change.  Every build has
+    a folder of its own, so frames over an earlier one stay readable.
     """
     key = (spark.sparkContext.applicationId, tables_dir)
     path = _STAGED.get(key)
     if path is None or refresh:
-        path = stage_path(spark, "stage_timesheets", _digest(tables_dir))
-        stage_timesheets(*_project_inputs(spark, tables_dir)).write.mode("overwrite").parquet(path)
+        path = stage_path(spark, "stage_timesheets", f"{_digest(tables_dir)}-{uuid.uuid4().hex}")
+        stage_timesheets(*_project_inputs(spark, tables_dir)).write.parquet(path)
         _STAGED[key] = path
     return spark.read.parquet(path)
 
@@ -350,7 +352,8 @@ def project_totals(facts: DataFrame, dims: dict[str, DataFrame], totals: DataFra
 # --------------------------------------------------------------------------- roll-ups
 
 def _sum_if(cond: Column, value: str) -> Column:
-    return F.sum(F.when(cond, F.col(value)))
+    """Sum of ``value`` over the rows where ``cond`` holds; 0 if it holds for none."""
+    return F.sum(F.when(cond, F.col(value)).otherwise(0))
 
 
 def project_risk(stg: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.plans import ledger, projects, recruiting, sales, scorecard
 from tallyframe.session import stage_path
-from tallyframe.sources.files import export_csv, preview, read_csv, replace_partitions, replace_table
-from tallyframe.sources.tables import ACCOUNT_MAP, load
+from tallyframe.sources.files import export_csv, preview, read_csv, read_if_there, replace_partitions, replace_table, version
+from tallyframe.sources.tables import ACCOUNT_MAP, load, table_path
 
 DEFAULT_SNAPSHOT_DATE = dt.date(2026, 7, 15)
 
@@ -34,13 +34,6 @@ def _param_key(params: dict) -> str:
     return hashlib.sha1(json.dumps(params, sort_keys=True, default=str).encode()).hexdigest()[:16]
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 # --------------------------------------------------------------------------- star schema
 
 STAR_DATASETS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -74,14 +67,14 @@ def export_reports_csv(spark: SparkSession, reports: dict[str, DataFrame], out_d
     for name, df in reports.items():
         path = os.path.join(out_dir, name)
         export_csv(df, path)
-        counts.append((name, read_csv(spark, path, schema=df.schema).count()))
+        counts.append((name, read_csv(spark, path, schema=df.schema, multi_line=True).count()))
     return _counts(spark, counts)
 
 
 def csv_round_trip(spark: SparkSession, chart: DataFrame, csv_dir: str, table: str) -> DataFrame:
     """Write the chart of accounts as CSV, load it back with its schema into ``table`` and preview it."""
     export_csv(chart, csv_dir)
-    loaded = replace_table(read_csv(spark, csv_dir, schema=ACCOUNT_MAP), table)
+    loaded = replace_table(read_csv(spark, csv_dir, schema=ACCOUNT_MAP, multi_line=True), table)
     preview(loaded).show(truncate=False)
     return loaded
 
@@ -114,7 +107,7 @@ class StageLog:
         self.spark, self.path, self.key = spark, path, _param_key(params)
 
     def completed(self) -> dict[str, int]:
-        log = _read_if_exists(self.spark, self.path)
+        log = read_if_there(self.spark, self.path)
         if log is None:
             return {}
         rows = log.where(F.col("run_key") == self.key).groupBy("dataset").agg(F.max("rows").alias("rows")).collect()
@@ -140,6 +133,11 @@ def run_stages(spark: SparkSession, stages: dict[str, Callable[[], DataFrame]],
     return _counts(spark, counts)
 
 
+def _inputs(spark: SparkSession, tables_dir: str, names: list[str]) -> str:
+    """Version of the named tables, so that a run over changed inputs repeats its stages."""
+    return version(spark, [table_path(tables_dir, name) for name in names])
+
+
 def scorecard_refresh(spark: SparkSession, tables_dir: str, out_dir: str,
                       since: dt.date = scorecard.DEFAULT_SINCE) -> DataFrame:
     """Write bookings, ARR actuals and targets as stages, then the scorecard from them; return the scorecard."""
@@ -156,7 +154,8 @@ def scorecard_refresh(spark: SparkSession, tables_dir: str, out_dir: str,
         "scorecard": lambda: scorecard.scorecard(
             stage("bookings_actuals").unionByName(stage("arr_actuals")), stage("arr_targets")),
     }
-    run_stages(spark, stages, out_dir, {"tables": tables_dir, "since": since, "job": "scorecard_refresh"})
+    inputs = _inputs(spark, tables_dir, ["deals", "deal_lines", "metric_feed"])
+    run_stages(spark, stages, out_dir, {"tables": tables_dir, "inputs": inputs, "since": since, "job": "scorecard_refresh"})
     return stage("scorecard")
 
 
@@ -193,7 +192,8 @@ def nightly_reporting_run(spark: SparkSession, tables_dir: str, out_dir: str,
         "opportunity_lines": lambda: sales.opportunity_lines(t["deals"], t["deal_lines"], t["accounts"]),
         "applications_report": lambda: recruiting.applications_report(t["job_applications"]),
     }
-    return run_stages(spark, stages, out_dir, {"tables": tables_dir, "as_of": as_of, "since": since,
+    inputs = _inputs(spark, tables_dir, [*t, "metric_feed", "time_entries", "work_items", "staff", "fx_rates"])
+    return run_stages(spark, stages, out_dir, {"tables": tables_dir, "inputs": inputs, "as_of": as_of, "since": since,
                                                "job": "nightly_reporting_run"})
 
 

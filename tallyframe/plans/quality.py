@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.sources.tables import load
 
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 PROFILED_TABLES = ["ledger_entries", "time_entries", "deals", "work_items"]
 
 # Tables known to be re-exported, with the key that should be unique.
@@ -32,8 +34,13 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         *[(F.count_if(F.trim(F.col(f.name)) == "") if f.name in text else F.lit(0).cast("bigint")).alias(f"b_{i}")
           for i, f in enumerate(fields)]).first()
     # Distinct values from (column, value text) pairs; nested values compare as their JSON text.
+    def as_text(f: T.StructField) -> Column:
+        if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            return F.to_json(F.col(f.name), {"timestampFormat": MICROSECONDS, "timestampNTZFormat": MICROSECONDS})
+        return F.col(f.name).cast("string")
+
     pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("c"), F.to_json(F.struct(F.col(f.name).alias("v"))).alias("v"),
+        F.struct(F.lit(i).alias("c"), as_text(f).alias("v"),
                  F.col(f.name).isNull().alias("null")) for i, f in enumerate(fields)])).alias("p"))
     distinct = (pairs.where(~F.col("p.null")).select("p.c", "p.v").distinct()
                 .groupBy("c").agg(F.count(F.lit(1)).alias("distinct_values")))

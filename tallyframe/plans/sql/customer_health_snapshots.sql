@@ -73,10 +73,10 @@ WITH rates AS (
 )
 , per_project AS (
     SELECT project_id, customer_id, sum(duration_value) AS total_hours,
-           sum(duration_value) FILTER (WHERE coalesce(lower(trim(billable)) IN ('true', 't', 'yes', 'y', '1'), false)) AS billable_hours,
+           sum(CASE WHEN coalesce(lower(trim(billable)) IN ('true', 't', 'yes', 'y', '1'), false) THEN duration_value ELSE 0 END) AS billable_hours,
            sum(price_value) AS price, sum(cost_value) AS cost, sum(project_revenue_spread) AS revenue,
            sum(project_remaining_hours_spread) AS remaining_hours,
-           sum(price_value) FILTER (WHERE NOT coalesce(lower(trim(charged)) IN ('true', 't', 'yes', 'y', '1'), false)) AS unbilled
+           sum(CASE WHEN NOT coalesce(lower(trim(charged)) IN ('true', 't', 'yes', 'y', '1'), false) THEN price_value ELSE 0 END) AS unbilled
     FROM stg GROUP BY ALL
 )
 SELECT p.customer_id, coalesce(a.account_name, 'z - No Data') AS customer_name, count(*) AS projects,

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from tallyframe.functions.columns import account_number_of, month_start
 from tallyframe.session import stage_path
 from tallyframe.sources.files import replace_partitions
-from tallyframe.sources.tables import SCHEMAS
+from tallyframe.sources.tables import SCHEMAS, table_path
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,20 +45,13 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None,
                  files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` (``name.parquet`` or ``name/*.parquet``)."""
-    if schema is None:
-        schema = SCHEMAS.get(name) or spark.read.parquet(_table_glob(folder, name)).schema
-    reader = spark.readStream.schema(schema)
+    """Stream the Parquet files of table ``name`` in ``folder`` (one file or a folder of them)."""
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(schema or SCHEMAS.get(name) or spark.read.parquet(path).schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isdir(os.path.join(folder, name)):
-        return reader.parquet(os.path.join(folder, name))
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-
-
-def _table_glob(folder: str, name: str) -> str:
-    nested = os.path.join(folder, name)
-    return nested if os.path.isdir(nested) else os.path.join(folder, f"{name}.parquet")
+    # A plain path has to be a folder; a pattern may match a single file as well.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run_until_caught_up(writer) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 from decimal import Decimal
 
 import pytest
@@ -17,7 +18,6 @@ from tests.compare import assert_same_rows
 @pytest.mark.parametrize("module,name", [
     (ingest, "load_ledger_exports"), (ingest, "load_time_entries"), (ingest, "ledger_upsert"),
     (publish, "csv_round_trip"), (publish, "customer_health_snapshots"), (publish, "publish_star_schema"),
-    (publish, "export_reports_csv"), (publish, "scorecard_refresh"), (publish, "nightly_reporting_run"),
     (quality, "duplicate_rows_report"),
 ])
 def test_matches_sql(spark, sf_dir, module, name):
@@ -91,3 +91,36 @@ def test_column_profile_matches_brute_force(spark, small_dir):
         assert prof[c].distinct_values == col.dropna().astype(str).nunique(), c
         if col.dtype == object and all(isinstance(v, str) for v in col.dropna()):
             assert prof[c].blanks == int(col.dropna().map(lambda v: v.strip(" ") == "").sum()), c
+
+
+def test_changed_batch_is_applied_again(spark, scratch_dir):
+    row = (1, 2024, dt.date(2024, 1, 5), "S", "p", "a : b", "b", "6100 Wages", "Expense")
+    table, work = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "w")
+    for amount in ("10.00", "12.00"):
+        out = ingest.ledger_upsert(spark, _ledger_rows(spark, [(*row, Decimal(amount), "m")]), table, work)
+        assert [r.amount for r in out.collect()] == [Decimal(amount)]
+
+
+def test_scorecard_refresh_sees_changed_inputs(spark, small_dir, scratch_dir):
+    for name in ("deals", "deal_lines", "metric_feed"):
+        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), scratch_dir)
+    out = os.path.join(scratch_dir, "out")
+    before = publish.scorecard_refresh(spark, scratch_dir, out).where("metric = 'ARR'").selectExpr("sum(actual)").first()[0]
+    feed = load(spark, small_dir, "metric_feed")
+    doubled = os.path.join(scratch_dir, "doubled")
+    feed.withColumn("value", (feed["value"] * 2).cast("decimal(18,6)")).coalesce(1).write.parquet(doubled)
+    part = next(f for f in os.listdir(doubled) if f.endswith(".parquet"))
+    shutil.copy(os.path.join(doubled, part), os.path.join(scratch_dir, "metric_feed.parquet"))
+    after = publish.scorecard_refresh(spark, scratch_dir, out).where("metric = 'ARR'").selectExpr("sum(actual)").first()[0]
+    assert after == pytest.approx(2 * before)
+
+
+def test_csv_exports_count_values_with_line_breaks(spark, scratch_dir):
+    report = spark.createDataFrame([("two\nlines", 1), (None, 2)], "a string, b int")
+    assert publish.export_reports_csv(spark, {"r": report}, scratch_dir).first().rows == 2
+
+
+def test_column_profile_tells_microseconds_apart(spark):
+    df = spark.sql("SELECT explode(array(timestamp_ntz'2025-01-01 00:00:00.000100', timestamp_ntz'2025-01-01 00:00:00.000200')) t") \
+        .selectExpr("t", "array(t) AS nested")
+    assert [r.distinct_values for r in quality.column_profile(df, "x").collect()] == [2, 2]

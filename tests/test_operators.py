@@ -72,3 +72,17 @@ def test_densify_fills_gaps_and_respects_matchable(spark):
     april = [r for r in row_comparisons(dense, ["k"], "month", "amount").collect()
              if r.k == "A" and r.month.month == 4][0]
     assert april.prior_month_amount == 0.0 and april.trailing_3_avg == pytest.approx(10.0)
+
+
+def test_row_numbers_of_a_stored_table_with_a_hot_key(spark, scratch_dir):
+    """Too many rows for the range boundaries to come from all of them."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from tallyframe.operators.ranking import row_number_in_group
+
+    rows = spark.range(400_000).selectExpr("id", "IF(id % 3 = 0, 0, id % 500) AS k", "hash(id) AS v", "repeat(cast(id AS string), 5) AS more")
+    rows.write.mode("overwrite").parquet(f"{scratch_dir}/rows")
+    stored = spark.read.parquet(f"{scratch_dir}/rows")
+    plain = stored.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("v", "id"))).select("id", "n")
+    got = row_number_in_group(stored, ["k"], ["v", "id"], "n").select("id", "n")
+    assert got.count() == 400_000 and got.exceptAll(plain).isEmpty()

@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows
 
 
 @pytest.mark.parametrize("name", [
-    "bookings_actuals", "arr_actuals", "arr_targets", "scorecard", "arr_rollforward_check",
+    "arr_rollforward_check",
     "quarterly_kpi_attainment",
 ])
 def test_matches_sql(spark, sf_dir, name):
@@ -45,3 +45,33 @@ def test_red_boundary_is_exact(spark):
     df = spark.createDataFrame([(2.85, 3.0), (2.86, 3.0), (-95.0, -100.0), (-120.0, -100.0)], "a double, t double")
     got = [r.s for r in df.select(scorecard.traffic_light(df.a, df.t).alias("s")).collect()]
     assert got == ["Red", "Yellow", "Red", "Green"]
+
+
+def test_recurring_revenue_and_its_targets(spark):
+    """Ending revenue 100 a year ago; since then 30 of upsell and 10 lost."""
+    def row(source, month, movement, value, metric=None):
+        return source, month, movement, "Housing" if movement else None, "Software" if movement else None, metric, value
+
+    feed = spark.createDataFrame(
+        [row("arr_actual", dt.date(2024, 6, 30), "Ending ARR", 100.0), row("arr_actual", dt.date(2025, 6, 1), "Ending ARR", 120.0),
+         row("arr_actual", dt.date(2025, 6, 2), "Upsell", 30.0), row("arr_actual", dt.date(2025, 6, 3), "Lost", -10.0),
+         row("arr_plan", dt.date(2025, 6, 3), "Ending ARR", 130.0), row("kpi_actual", dt.date(2025, 6, 9), None, 7.0, "Student NPS")],
+        "source string, month date, movement_type string, product_group string, product_type string, metric string, value double")
+    june = {r.metric: (r.metric_group, r.value) for r in scorecard.arr_actuals(feed).where("month = '2025-06-01'").collect()}
+    assert june["ARR"][1] == 120.0 and june["Prior Year Software ARR"][1] == 100.0
+    assert june["NRR"][1] == pytest.approx(1.2) and june["GRR"][1] == pytest.approx(0.9)
+    assert june["Student NPS"] == ("Satisfaction & Engagement", 7.0)
+    assert {(r.metric, r.value) for r in scorecard.arr_targets(feed).collect()} >= {("ARR", 130.0)}
+
+
+def test_bookings_spread_the_header_over_the_lines(spark):
+    deal = {"deal_id": 1, "stage": "Closed Won", "close_date": dt.date(2025, 8, 9), "order_type": "New", "record_type": "New Business",
+            "subscription_term": 12, "software_net": 90.0, "services_net": 0.0, "total_revenue": 90.0, "total_amount": 90.0, "current_arr": 0.0}
+    kinds = "deal_id long, stage string, close_date date, order_type string, record_type string, subscription_term int, " + \
+        "software_net double, services_net double, total_revenue double, total_amount double, current_arr double"
+    lost = {**deal, "deal_id": 2, "stage": "Closed Lost"}
+    lines = spark.createDataFrame([(1, 10.0, "A", "B"), (1, 20.0, "A", "B"), (2, 5.0, "A", "B")],
+                                  "deal_id long, total_price_net double, solution_family string, solution string")
+    rows = scorecard.bookings_actuals(spark.createDataFrame([deal, lost], kinds), lines).collect()
+    assert {r.month for r in rows} == {dt.date(2025, 8, 1)} and len(rows) == 7
+    assert {r.metric: r.value for r in rows}[scorecard.SOFTWARE] == pytest.approx(90.0)

@@ -32,7 +32,7 @@ def test_restart_and_late_copies(spark, small_dir, scratch_dir):
     ledger.where("entry_id % 3 = 0").repartition(2).write.parquet(os.path.join(parts, "b"))
     files = sorted(glob.glob(os.path.join(parts, "a", "*.parquet"))) + \
         sorted(glob.glob(os.path.join(parts, "b", "*.parquet")))
-    source = os.path.join(scratch_dir, "source", "ledger_entries")
+    source = os.path.join(scratch_dir, "source", "ledger_entries.parquet")
     os.makedirs(source)
     table, ck = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ck")
     for batch in (files[:3], files[3:7], files[7:]):
