@@ -167,7 +167,7 @@ class BlockLabeller:
         return [np.zeros(0, bool) if r is None else r for r in result]
 
 
-def train(pages: list[np.ndarray], labels: list[np.ndarray], steps: int = 400, batch: int = 48, rate: float = 0.01) -> BlockLabeller:
+def train(pages: list[np.ndarray], labels: list[np.ndarray], steps: int = 800, batch: int = 48, rate: float = 0.01) -> BlockLabeller:
     rng = np.random.default_rng(0)
     inputs = pages[0].shape[1] + HIDDEN + 1
     model = BlockLabeller(*(rng.normal(0, 0.15, (inputs, 4 * HIDDEN)).astype("float32") for _ in range(2)), np.zeros(2 * HIDDEN + 1, "float32"))

@@ -33,9 +33,13 @@ def number_rows(stored: DataFrame, keys: Sequence[str], order: Sequence[str | Co
 def rows_named(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``kept`` names by ``doc_id`` and ``text_hash`` (xxhash64 of the text), with their
     columns unchanged.  Of rows that repeat both, one is returned."""
-    names = kept.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    marked = docs.withColumn("_own", F.xxhash64("text"))
-    same = (marked["_own"] == names["_hash"]) & marked["doc_id"].eqNullSafe(names["_id"])
-    first = F.row_number().over(Window.partitionBy("_own", "doc_id").orderBy(F.lit(1)))
-    return (marked.join(names, same, "left_semi").withColumn("_nth", first).where("_nth = 1")
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    names = kept.select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
+    packed = packed_rows(docs).join(names, (F.col("hash") == F.col("kept_hash")) & F.col("id").eqNullSafe(F.col("kept_id")), "left_semi")
+    nth = F.row_number().over(Window.partitionBy("hash", "id").orderBy(F.lit(1)))
+    return packed.withColumn("nth", nth).where("nth = 1").select("row.*")
+
+
+def packed_rows(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as one value ``row``, whatever its columns are called, with ``id`` and ``hash`` of its text."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))

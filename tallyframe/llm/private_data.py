@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.llm.numbering import packed_rows
 from tallyframe.session import checkpointed
 from tallyframe.sources.tables import load
 
@@ -146,11 +147,11 @@ def with_surrogates(docs: DataFrame, key: str | None = None) -> DataFrame:
     found = checkpointed(docs.where(suspect).select(own.alias("hash"), "text")
                          .mapInPandas(find, "hash long, kind string, value string").distinct())
     known = (found.join(distinct_surrogates(found, key), ["kind", "value"]).groupBy("hash")
-             .agg(F.collect_list(F.struct("kind", "value", "surrogate")).alias("_known")).withColumnRenamed("hash", "_hash"))
+             .agg(F.collect_list(F.struct("kind", "value", "surrogate")).alias("known")))
     rewrite = F.udf(lambda text, known: replaced(text, {(k, v): s for k, v, s in known}), "string", useArrow=True)
-    joined = docs.where(suspect).withColumn("_own", own).join(known, F.col("_own") == F.col("_hash"), "left")
-    text = F.when(F.col("_known").isNull(), F.col("text")).otherwise(rewrite("text", F.coalesce("_known", F.array())))
-    changed = joined.withColumn("text", text).select(*[F.col(f"`{c}`") for c in docs.columns])
+    joined = packed_rows(docs.where(suspect)).join(known, "hash", "left")
+    text = F.when(F.col("known").isNull(), F.col("row.text")).otherwise(rewrite("row.text", F.coalesce("known", F.array())))
+    changed = joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
     return docs.where(~suspect).unionByName(changed)
 
 

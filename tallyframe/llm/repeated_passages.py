@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.llm.numbering import packed_rows
 from tallyframe.session import checkpointed
 from tallyframe.sources.tables import load
 
@@ -75,12 +76,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     again = checkpointed(found.join(shared, "run", "left_semi").join(rows.select("row", "id", "hash"), "row").drop("row"))
     firsts = again.groupBy("run").agg(F.min(F.struct("id", "hash", "first")).alias("_first"))
     gone = (again.join(firsts, "run").where(F.struct("id", "hash", "first") != F.col("_first"))
-            .groupBy(F.col("id").alias("_id"), F.col("hash").alias("_hash")).agg(F.collect_set(F.struct("first", "last")).alias("_gone")))
-    rewrite = F.udf(lambda text, gone: without_sentences(text, [(a, b) for a, b in gone]), "string", useArrow=True)
-    joined = docs.withColumns({"_key": key[0], "_own": key[1]}).join(gone, (F.col("_own") == F.col("_hash")) & (F.col("_key") == F.col("_id")), "left")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(rewrite("text", F.coalesce("_gone", F.array())))
-    return joined.select(*[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
-                         F.coalesce(F.size("_gone"), F.lit(0)).alias("runs_removed"))
+            .groupBy("id", "hash").agg(F.collect_set(F.struct("first", "last")).alias("gone")))
+    rewrite = F.udf(lambda text, gone: without_sentences(text, [(a, b) for a, b in gone]) if gone else text, "string", useArrow=True)
+    joined = packed_rows(docs).withColumn("id", F.coalesce(F.col("id").cast("long"), F.lit(-1 << 63))).join(gone, ["id", "hash"], "left")
+    text = rewrite("row.text", F.coalesce("gone", F.array()))
+    kept = joined.select(F.col("row").withField("text", text).alias("row"), F.coalesce(F.size("gone"), F.lit(0)).alias("removed"))
+    return kept.select(F.col("row").withField("runs_removed", F.col("removed")).alias("row")).select("row.*")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
