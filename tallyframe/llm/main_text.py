@@ -249,7 +249,7 @@ def laid_out(texts: list[str], rng: np.random.Generator) -> tuple[str, list[bool
 
 
 def learn_blocks(pages: DataFrame, sample: int = SAMPLE) -> BlockLabeller:
-    """A labeller trained on pages laid out with text from at most ``sample`` of ``pages``."""
+    """A labeller trained on pages laid out with text from the first 20,000 characters of at most ``sample`` of ``pages``."""
     rows = pages.where("html is not null").orderBy(F.xxhash64("page_id"), "page_id").select(F.substring("html", 1, 20_000)).limit(sample).collect()
     texts = [text for (html,) in rows for text, _ in Blocks(html).found] or ["no text"]
     rng = np.random.default_rng(0)
