@@ -19,7 +19,7 @@ import datetime as dt
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import (
@@ -79,12 +79,24 @@ def account_group(functional_line) -> F.Column:
             .otherwise(line))
 
 
+def in_closed_month(as_of: dt.date) -> Column:
+    """Whether a posting's month had closed by ``as_of``.
+
+    Its month end is before as_of's month end exactly when the posting date is
+    before as_of's month start - a range the Parquet scan can push down.
+    """
+    return F.col("posting_date") < date_lit(as_of.replace(day=1))
+
+
 def classified_postings(ledger: DataFrame, chart: DataFrame, as_of: dt.date) -> DataFrame:
-    """Mapped, closed-month, clamped and signed postings with the nine report dimensions."""
+    """Postings of closed months, classified."""
+    return classified(ledger.where(in_closed_month(as_of)), chart)
+
+
+def classified(postings: DataFrame, chart: DataFrame) -> DataFrame:
+    """Mapped, clamped and signed postings with the nine report dimensions."""
     lo, hi = fiscal_bounds("book_year")
-    # Closed months only: a posting's month end is before as_of's month end exactly when
-    # the posting date is before as_of's month start - a range the Parquet scan can push down.
-    mapped = map_accounts(ledger.where(F.col("posting_date") < date_lit(as_of.replace(day=1))), chart)
+    mapped = map_accounts(postings, chart)
     group = account_group(F.col("functional_line"))
     return mapped.select(
         F.col("book_year"),
@@ -130,6 +142,11 @@ def income_statement(ledger: DataFrame, chart: DataFrame, as_of: dt.date = DEFAU
                       "prior_month_amount", "trailing_3_avg", "prior_year_amount")
 
 
+def has_dense_amounts() -> Column:
+    """Whether the dense statement carries a tuple's amounts: entity, account name and number are known."""
+    return F.col("entity").isNotNull() & F.col("account_name").isNotNull() & F.col("account_number").isNotNull()
+
+
 def dense_income_statement(ledger: DataFrame, chart: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
                            start: dt.date = DENSE_START) -> DataFrame:
     """Every observed dimension tuple on every closed month from ``start``, gaps as 0.
@@ -144,9 +161,8 @@ def dense_income_statement(ledger: DataFrame, chart: DataFrame, as_of: dt.date =
     one of them NULL never finds its amounts and stays 0 throughout.
     """
     amounts = monthly_signed_amounts(ledger, chart, as_of).drop("fiscal_year")
-    matchable = F.col("entity").isNotNull() & F.col("account_name").isNotNull() & F.col("account_number").isNotNull()
     dense = densify(amounts, DIMENSIONS, "month", "amount", start, closed_month_end(as_of),
-                    matchable=matchable, fill=F.lit(0).cast("decimal(28,2)"))
+                    matchable=has_dense_amounts(), fill=F.lit(0).cast("decimal(28,2)"))
     out = row_comparisons(dense, DIMENSIONS, "month", "amount")
     return out.select(fiscal_year("month").alias("fiscal_year"), "month", *DIMENSIONS, "amount",
                       "prior_month_amount", "trailing_3_avg", "prior_year_amount")
@@ -202,6 +218,86 @@ def budget_vs_actual(budget: DataFrame, ledger: DataFrame,
                          safe_div(variance, F.col("budget")).alias("variance_pct"))
 
 
+def usual_department_paths(ledger: DataFrame) -> DataFrame:
+    """The path that most postings of each department carry (ties: the least text)."""
+    paths = (ledger.where(F.col("department_path").isNotNull() & F.col("department").isNotNull())
+             .groupBy("department", "department_path").agg(F.count(F.lit(1)).alias("_n")))
+    return paths.groupBy("department").agg(
+        F.min_by("department_path", F.struct(-F.col("_n"), "department_path")).alias("department_path"))
+
+
+def budget_vs_dense_actual(budget: DataFrame, ledger: DataFrame, chart: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
+                           start: dt.date = DENSE_START, first: dt.date = BUDGET_FY_FIRST,
+                           last: dt.date = BUDGET_FY_LAST) -> DataFrame:
+    """Budget against the dense income statement for every tuple of either, on each month end of the budget year.
+
+    Budget lines are put in the shape of postings, so one set of rules maps,
+    groups and signs both sides.  A budget line knows its department but not
+    the path above it, which comes from the department's postings.  Both sides
+    are summed per tuple and month before they meet; the year's months then
+    come from a bounded sequence, as in the dense statement.  ``actual`` is
+    NULL in months that the dense statement does not reach.
+    """
+    lines = budget_long(budget).join(usual_department_paths(ledger), "department", "left").select(
+        fiscal_year("month").alias("book_year"), F.col("month").alias("posting_date"), "subsidiary",
+        F.lit(None).cast("string").alias("party_name"), "department_path", "department",
+        F.trim("account_number").alias("account"), "account_type", F.coalesce("amount", F.lit(0)).alias("amount"))
+    planned = classified(lines, chart).select(
+        *DIMENSIONS, "month", F.col("signed_amount").alias("budget"), F.lit(None).cast("decimal(28,2)").alias("actual"))
+    booked = monthly_signed_amounts(ledger, chart, as_of).select(
+        *DIMENSIONS, "month", F.lit(None).cast("decimal(18,2)").alias("budget"),
+        F.when(has_dense_amounts(), F.col("amount")).cast("decimal(28,2)").alias("actual"))
+    monthly = planned.unionByName(booked).groupBy(*DIMENSIONS, "month").agg(
+        F.struct(F.sum("budget").cast("decimal(28,2)").alias("budget"),
+                 F.sum("actual").cast("decimal(28,2)").alias("actual")).alias("sums"))
+    nothing = F.lit(None).cast("struct<budget:decimal(28,2),actual:decimal(28,2)>")
+    dense = densify(monthly, DIMENSIONS, "month", "sums", first, last, fill=nothing)
+    reached = F.col("month").between(month_end_of(start), closed_month_end(as_of))
+    zero = F.lit(0).cast("decimal(28,2)")
+    out = dense.select("month", *DIMENSIONS, F.coalesce("sums.budget", zero).alias("budget"),
+                       F.when(reached, F.coalesce("sums.actual", zero)).alias("actual"))
+    variance = F.col("actual") - F.col("budget")
+    return out.select("*", variance.cast("decimal(29,2)").alias("variance"),
+                      safe_div(variance, F.col("budget")).alias("variance_pct")
+                      ).orderBy(F.col("month").desc(), "account_number")
+
+
+def ledger_statement_tieout(ledger: DataFrame, chart: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
+                            start: dt.date = DENSE_START) -> DataFrame:
+    """Where ledger amounts drop out of the income statements or count twice, per book year and account type.
+
+    The chart is reduced to its matches per key before it meets the postings,
+    so no posting is repeated.  Copies of an entry are found by a first
+    aggregate per entry, whose sums the second one adds up.
+    """
+    matches = chart.groupBy(F.trim("account_number").alias("_number"), F.col("department").alias("_department"),
+                            F.col("acct_type").alias("_type")).agg(F.count(F.lit(1)).alias("_matches"))
+    found = ledger.join(matches, [
+        account_number_of("account") == F.col("_number"),
+        F.coalesce(F.col("department"), F.lit(NO_DEPARTMENT)) == F.col("_department"),
+        F.col("account_type") == F.col("_type")], "left")
+    amount, n = F.coalesce("amount", F.lit(0)), F.col("_matches")
+    closed = F.coalesce(in_closed_month(as_of), F.lit(False))
+    month = clamp(month_end("posting_date"), *fiscal_bounds("book_year"))
+    lost = n.isNull() | F.col("subsidiary").isNull() | ~month.between(month_end_of(start), closed_month_end(as_of))
+    parts = found.select(
+        "entry_id", "book_year", "account_type", amount.alias("ledger_amount"),
+        F.when(closed, 0).otherwise(amount).alias("open_amount"),
+        F.when(closed & n.isNotNull(), amount * (n - 1)).otherwise(0).alias("repeated_amount"),
+        F.when(closed & lost, amount * F.coalesce(n, F.lit(1))).otherwise(0).alias("lost_amount"))
+    sums = ["ledger_amount", "open_amount", "repeated_amount", "lost_amount"]
+    per_entry = parts.groupBy("entry_id", "book_year", "account_type").agg(
+        F.count(F.lit(1)).alias("entries"), F.first("ledger_amount").alias("_once"), *[F.sum(c).alias(c) for c in sums])
+    total = per_entry.groupBy("book_year", "account_type").agg(
+        F.sum("entries").alias("entries"), F.sum(F.col("ledger_amount") - F.col("_once")).alias("copied_amount"),
+        *[F.sum(c).alias(c) for c in sums])
+    total = total.withColumn("statement_amount", F.expr("ledger_amount - open_amount + repeated_amount"))
+    total = total.withColumn("dense_amount", F.expr("statement_amount - lost_amount"))
+    return total.select("book_year", "account_type", "entries", *[F.col(c).cast("decimal(28,2)").alias(c) for c in [
+        "ledger_amount", "copied_amount", "open_amount", "repeated_amount", "statement_amount", "lost_amount",
+        "dense_amount"]])
+
+
 def ledger_unmapped_postings(ledger: DataFrame, chart: DataFrame) -> DataFrame:
     """Postings that find no chart row, per account text, department and type."""
     keys = chart.select(F.trim("account_number").alias("_k_number"), F.col("department").alias("_k_department"),
@@ -286,16 +382,16 @@ def _ledger_and_chart(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
     return load(spark, tables_dir, "ledger_entries"), load(spark, tables_dir, "account_map")
 
 
-def run_income_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return income_statement(*_ledger_and_chart(spark, tables_dir))
+def run_income_statement(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return income_statement(*_ledger_and_chart(spark, tables_dir), as_of)
 
 
-def run_dense_income_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dense_income_statement(*_ledger_and_chart(spark, tables_dir))
+def run_dense_income_statement(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return dense_income_statement(*_ledger_and_chart(spark, tables_dir), as_of)
 
 
-def run_account_month_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return account_month_grid(load(spark, tables_dir, "account_map"))
+def run_account_month_grid(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return account_month_grid(load(spark, tables_dir, "account_map"), as_of)
 
 
 def run_budget_long(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,6 +406,14 @@ def run_budget_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
     return budget_vs_actual(load(spark, tables_dir, "budget_plan"), load(spark, tables_dir, "ledger_entries"))
 
 
+def run_budget_vs_dense_actual(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return budget_vs_dense_actual(load(spark, tables_dir, "budget_plan"), *_ledger_and_chart(spark, tables_dir), as_of)
+
+
+def run_ledger_statement_tieout(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return ledger_statement_tieout(*_ledger_and_chart(spark, tables_dir), as_of)
+
+
 def run_ledger_unmapped_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger_unmapped_postings(*_ledger_and_chart(spark, tables_dir))
 
@@ -318,16 +422,17 @@ def run_chart_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chart_key_conflicts(load(spark, tables_dir, "account_map"))
 
 
-def run_income_by_party(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return income_by_party(*_ledger_and_chart(spark, tables_dir))
+def run_income_by_party(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return income_by_party(*_ledger_and_chart(spark, tables_dir), as_of)
 
 
 # Entities granted to the sample reader of the entity-restricted statement.
 SAMPLE_READER_ENTITIES = ["Brightwater Systems Inc.", "Brightwater Systems Ltd (UK)"]
 
 
-def run_income_statement_for_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return income_statement_for_entities(*_ledger_and_chart(spark, tables_dir), SAMPLE_READER_ENTITIES)
+def run_income_statement_for_entities(spark: SparkSession, tables_dir: str,
+                                      as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return income_statement_for_entities(*_ledger_and_chart(spark, tables_dir), SAMPLE_READER_ENTITIES, as_of)
 
 
 def run_top_vendors_by_spend(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -412,6 +412,28 @@ def customer_risk(stg: DataFrame, accounts: DataFrame) -> DataFrame:
         F.col("unbilled").cast(MONEY_RATE).alias("unbilled"))
 
 
+def project_margin_by_month(stg: DataFrame) -> DataFrame:
+    """Billed price less cost per project and month, with the margin on the project's spread revenue beside it.
+
+    Missing money and hours count as 0; ``unpriced_rows`` says how many rows that concerns.
+    """
+    charged = truthy("charged")
+    agg = stg.groupBy("project_id", month_start("created_on").alias("month")).agg(
+        F.min("project_name").alias("project_name"), F.sum("duration_value").alias("hours"),
+        _sum_if(charged, "price_value").alias("billed"), _sum_if(~charged, "price_value").alias("unbilled"),
+        F.sum("cost_value").alias("cost"), F.sum("project_revenue_spread").alias("revenue"),
+        F.count_if(F.col("price_value").isNull() | F.col("cost_value").isNull()).alias("unpriced_rows"))
+    money = [F.coalesce(c, F.lit(0)).cast(MONEY_RATE).alias(c) for c in ["billed", "unbilled", "cost"]]
+    agg = agg.select("project_id", "project_name", "month",
+                     F.coalesce("hours", F.lit(0)).cast("decimal(28,6)").alias("hours"), *money, "revenue",
+                     "unpriced_rows")
+    margin = F.col("billed") - F.col("cost")
+    return agg.select(
+        "project_id", "project_name", "month", "hours", "billed", "unbilled", "cost",
+        margin.cast(MONEY_RATE).alias("margin"), safe_div(margin, F.col("billed")).alias("margin_pct"), "revenue",
+        (F.col("revenue") - F.col("cost").cast("double")).alias("revenue_margin"), "unpriced_rows")
+
+
 RISK_RATIOS = [
     ("rework_share", "rework_hours", "total_hours"),
     ("admin_share", "admin_hours", "total_hours"),
@@ -604,6 +626,10 @@ def run_customer_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_risk(staged_table(spark, tables_dir), load(spark, tables_dir, "accounts"))
 
 
+def run_project_margin_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return project_margin_by_month(staged_table(spark, tables_dir))
+
+
 def run_project_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return project_risk_scores(project_risk(staged_table(spark, tables_dir)))
 
@@ -613,8 +639,9 @@ def run_utilization_by_person_month(spark: SparkSession, tables_dir: str) -> Dat
                                        load(spark, tables_dir, "staff"))
 
 
-def run_project_burn(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return project_burn(load(spark, tables_dir, "time_entries"), load(spark, tables_dir, "work_items"))
+def run_project_burn(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_BURN_AS_OF.date()) -> DataFrame:
+    return project_burn(load(spark, tables_dir, "time_entries"), load(spark, tables_dir, "work_items"),
+                        dt.datetime.combine(as_of, dt.time()))
 
 
 def run_late_time_entries(spark: SparkSession, tables_dir: str) -> DataFrame:

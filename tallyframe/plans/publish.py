@@ -13,7 +13,7 @@ import datetime as dt
 import hashlib
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,6 +98,24 @@ def customer_health_snapshots(stg: DataFrame, accounts: DataFrame, table: str,
         "total_hours", "billable_hours", "unbilled")
 
 
+def scorecard_history(deals: DataFrame, lines: DataFrame, feed: DataFrame, deliveries: DataFrame, table: str,
+                      refresh_dates: Sequence[dt.date], since: dt.date = scorecard.DEFAULT_SINCE) -> DataFrame:
+    """Store the scorecard as known on each refresh date; return all stored dates with their status changes.
+
+    A date's scorecard sees the deals closed and the feed values delivered by
+    then.  Each date is a partition of its own, so dates can be refreshed in any
+    order and again.
+    """
+    for day in refresh_dates:
+        card = scorecard.scorecard_from_sources(deals.where(F.col("close_date") <= F.lit(day)), lines,
+                                                scorecard.feed_as_of(feed, deliveries, day), since)
+        replace_partitions(card.withColumn("refresh_date", F.lit(day)).coalesce(1), table, ["refresh_date"])
+    stored = deals.sparkSession.read.parquet(table)
+    stored = stored.select(F.col("refresh_date").cast("date").alias("refresh_date"), *stored.columns[:-1])
+    days = [row.refresh_date for row in stored.select("refresh_date").distinct().collect()]
+    return scorecard.with_status_changes(stored, days)
+
+
 # --------------------------------------------------------------------------- restartable runs
 
 class StageLog:
@@ -224,14 +242,25 @@ def run_preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preview(load(spark, tables_dir, "account_map"))
 
 
-def run_customer_health_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_customer_health_snapshots(spark: SparkSession, tables_dir: str,
+                                  snapshot_date: dt.date = DEFAULT_SNAPSHOT_DATE) -> DataFrame:
     return customer_health_snapshots(projects.staged_table(spark, tables_dir), load(spark, tables_dir, "accounts"),
-                                     _out(spark, "customer_health", tables_dir))
+                                     _out(spark, "customer_health", tables_dir), snapshot_date)
+
+
+def run_scorecard_history(spark: SparkSession, tables_dir: str, since: dt.date = scorecard.DEFAULT_SINCE) -> DataFrame:
+    """The scorecard of every date on which feed values were delivered."""
+    deliveries = load(spark, tables_dir, "feed_deliveries")
+    days = [row.delivered_on for row in deliveries.select("delivered_on").distinct().orderBy("delivered_on").collect()]
+    return scorecard_history(load(spark, tables_dir, "deals"), load(spark, tables_dir, "deal_lines"),
+                             load(spark, tables_dir, "metric_feed"), deliveries,
+                             _out(spark, "scorecard_history", tables_dir), days, since)
 
 
-def run_scorecard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scorecard_refresh(spark, tables_dir, _out(spark, "scorecard_refresh", tables_dir))
+def run_scorecard_refresh(spark: SparkSession, tables_dir: str, since: dt.date = scorecard.DEFAULT_SINCE) -> DataFrame:
+    return scorecard_refresh(spark, tables_dir, _out(spark, "scorecard_refresh", tables_dir), since)
 
 
-def run_nightly_reporting_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return nightly_reporting_run(spark, tables_dir, _out(spark, "nightly", tables_dir))
+def run_nightly_reporting_run(spark: SparkSession, tables_dir: str, as_of: dt.date = ledger.DEFAULT_AS_OF,
+                              since: dt.date = scorecard.DEFAULT_SINCE) -> DataFrame:
+    return nightly_reporting_run(spark, tables_dir, _out(spark, "nightly", tables_dir), as_of, since)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyframe.functions.columns import safe_div
 from tallyframe.sources.tables import load
 
 MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -24,6 +25,10 @@ PROFILED_TABLES = ["ledger_entries", "time_entries", "deals", "work_items"]
 REEXPORTED_TABLES = [("ledger_entries", "entry_id"), ("time_entries", "entry_id"), ("deal_lines", "line_id")]
 
 
+RAW_TABLES = ["ledger_entries", "account_map", "budget_plan", "metric_feed", "feed_deliveries", "accounts", "deals",
+              "deal_lines", "staff", "work_items", "time_entries", "fx_rates", "job_applications"]
+
+
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per top-level column: NULLs, blanks, exact distinct values and whether it is mostly empty."""
     fields = df.schema.fields
@@ -80,6 +85,46 @@ def duplicate_rows_report(tables: Sequence[tuple[str, DataFrame, str]]) -> DataF
     return out
 
 
+def mirrored_columns(tables: dict[str, DataFrame]) -> DataFrame:
+    """Pairs of equally typed columns, within and across ``tables``, that share values, and how far they overlap.
+
+    Each distinct value gets one bit per column that holds it (a partial
+    aggregate with one shuffle).  Values held by the same columns are then
+    counted together, so pairs are only formed between columns, never between
+    rows.  List, map and struct columns are left out.
+    """
+    nested = (T.ArrayType, T.MapType, T.StructType)
+    columns = sorted((name, f.name, f.dataType.simpleString()) for name, df in tables.items()
+                     for f in df.schema.fields if not isinstance(f.dataType, nested))
+    number = {(table, column): i for i, (table, column, _) in enumerate(columns)}
+    words = range(len(columns) // 63 + 1)
+    cells = None
+    for name, df in tables.items():
+        held = [F.struct(F.lit(number[t, c]).alias("i"), F.lit(kind).alias("kind"), F.col(c).cast("string").alias("value"))
+                for t, c, kind in columns if t == name]
+        part = df.select(F.explode(F.array(*held)).alias("cell")).select("cell.*").where(F.col("value").isNotNull())
+        cells = part if cells is None else cells.unionByName(part)
+    bit = F.expr("shiftleft(1L, i % 63)")
+    holders = cells.groupBy("kind", "value").agg(*[
+        F.bit_or(F.when(F.floor(F.col("i") / 63) == w, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{w}") for w in words])
+    sets = holders.groupBy(*[f"w{w}" for w in words]).agg(F.count(F.lit(1)).alias("n"))
+    members = F.array_compact(F.array(*[
+        F.when(F.col(f"w{i // 63}").bitwiseAND(F.lit(1 << i % 63)) != 0, F.lit(i)) for i in range(len(columns))]))
+    pairs = (sets.select("n", members.alias("m")).select("n", "m", F.explode("m").alias("a"))
+             .select("n", "a", F.explode(F.filter("m", lambda b: b >= F.col("a"))).alias("b"))
+             .groupBy("a", "b").agg(F.sum("n").alias("shared")))
+    distinct = pairs.where(F.col("a") == F.col("b")).select(F.col("a").alias("i"), F.col("shared").alias("distinct"))
+    names = F.array(*[F.struct(F.lit(t).alias("table"), F.lit(c).alias("column")) for t, c, _ in columns])
+    out = pairs.where(F.col("a") < F.col("b"))
+    for side in ["a", "b"]:
+        out = out.join(distinct.select(F.col("i").alias(side), F.col("distinct").alias(f"distinct_{side}")), side)
+        out = out.withColumn(f"_{side}", F.element_at(names, F.col(side) + 1))
+    return out.select(
+        F.col("_a.table").alias("table_a"), F.col("_a.column").alias("column_a"), F.col("_b.table").alias("table_b"),
+        F.col("_b.column").alias("column_b"), "distinct_a", "distinct_b", "shared",
+        safe_div(F.col("shared"), F.col("distinct_a") + F.col("distinct_b") - F.col("shared")).alias("overlap"))
+
+
 # --------------------------------------------------------------------------- table entry points
 
 def run_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,3 +137,7 @@ def run_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_duplicate_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_rows_report([(t, load(spark, tables_dir, t), k) for t, k in REEXPORTED_TABLES])
+
+
+def run_mirrored_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mirrored_columns({t: load(spark, tables_dir, t) for t in RAW_TABLES})

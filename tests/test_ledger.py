@@ -72,3 +72,30 @@ def test_budget_has_a_row_for_every_month_column(spark):
     months = ", ".join(f"{m} AS m_{y}_{m % 12 + 1:02d}" for m, y in [(m, 2024 + m // 12) for m in range(13)])
     budget = spark.sql(f"SELECT 'Expense' account_type, '6100' account_number, 'Wages' account_name, 'N' subsidiary, 'S' department, {months}")
     assert ledger.budget_long(budget).count() == 13
+
+
+def test_budget_against_dense_actual(spark, small_ledger):
+    """Fees are planned with 120 in January; wages are booked but not planned."""
+    fields = ["account_type", "account_number", "account_name", "subsidiary", "department"]
+    budget = spark.createDataFrame([("Income", "4000", "Fees", "North", "Sales", Decimal(120), None)],
+                                   ", ".join(f"{f} string" for f in fields) + ", m_2025_01 decimal(18,2), m_2025_02 decimal(18,2)")
+    rows = ledger.budget_vs_dense_actual(budget, *small_ledger, as_of=dt.date(2025, 4, 15)).collect()
+    assert len(rows) == 24 and rows[0].month == dt.date(2025, 6, 30) and rows[0].actual is None
+    january = {r.account_name: r for r in rows if r.month == dt.date(2025, 1, 31)}
+    assert (january["Fees"].budget, january["Fees"].actual, january["Fees"].variance_pct) == (120, 150, 0.25)
+    assert january["Fees"].sales_category == "Field"
+    assert (january["Wages"].budget, january["Wages"].actual, january["Wages"].variance_pct) == (0, -40, None)
+
+
+def test_tie_out_of_ledger_and_statements(spark, small_ledger):
+    """The January fee of 50 is exported twice, and the chart holds the fee account twice."""
+    postings, chart = small_ledger
+    postings = postings.union(postings.where("entry_id = 2"))
+    chart = chart.union(chart.where("account_number = '4000'"))
+    as_of = dt.date(2025, 4, 15)
+    rows = {r.account_type: r for r in ledger.ledger_statement_tieout(postings, chart, as_of, dt.date(2025, 2, 28)).collect()}
+    fees = rows["Income"]
+    assert (fees.entries, fees.ledger_amount, fees.copied_amount, fees.open_amount) == (5, 1229, 50, 999)
+    assert (fees.repeated_amount, fees.statement_amount, fees.lost_amount, fees.dense_amount) == (230, 460, 400, 60)
+    assert fees.statement_amount == ledger.income_statement(postings, chart, as_of).where(
+        "account_group = 'Revenue'").agg({"amount": "sum"}).first()[0]

@@ -6,7 +6,8 @@ import datetime as dt
 
 import pytest
 
-from tallyframe.plans import sql_statement, scorecard
+from tallyframe.plans import publish, scorecard, sql_statement
+from tallyframe.sources.tables import DEALS
 from tests.compare import assert_same_rows
 
 
@@ -75,3 +76,31 @@ def test_bookings_spread_the_header_over_the_lines(spark):
     rows = scorecard.bookings_actuals(spark.createDataFrame([deal, lost], kinds), lines).collect()
     assert {r.month for r in rows} == {dt.date(2025, 8, 1)} and len(rows) == 7
     assert {r.metric: r.value for r in rows}[scorecard.SOFTWARE] == pytest.approx(90.0)
+
+
+def test_benchmark_scores_each_metric_on_its_own_history(spark):
+    card = spark.createDataFrame(
+        [("G", "M", dt.date(2025, 1, 1), 1.0), ("G", "M", dt.date(2025, 2, 1), 3.0), ("G", "flat", dt.date(2025, 1, 1), 0.1),
+         ("G", "flat", dt.date(2025, 2, 1), 0.1), ("G", None, dt.date(2025, 1, 1), None)],
+        "metric_group string, metric string, month date, actual double")
+    people = spark.createDataFrame([("Hires", dt.date(2025, 1, 1), 2.0)], "metric string, month date, actual double")
+    rows = {(r.metric, r.month.month): r for r in scorecard.scorecard_benchmark(card, people).collect()}
+    assert [rows["M", 1].z_score, rows["M", 2].z_score, rows["flat", 1].z_score, rows[None, 1].z_score] == [-1, 1, None, None]
+    assert rows["flat", 1].group_score == -1 and rows["Hires", 1].group_score is None
+
+
+def test_history_keeps_what_each_refresh_knew(spark, scratch_dir):
+    """May's value arrives as 90 and is corrected to 100 a month later; refreshing a date again changes nothing."""
+    feed = spark.createDataFrame(
+        [(1, "kpi_actual", dt.date(2025, 5, 1), "Seats", 100.0), (2, "kpi_target_monthly", dt.date(2025, 5, 1), "Seats", 100.0)],
+        "feed_row_id long, source string, month date, metric string, value double").selectExpr(
+        "*", "cast(null as string) movement_type", "cast(null as string) product_group", "cast(null as string) product_type")
+    first, second = dt.date(2025, 6, 8), dt.date(2025, 7, 8)
+    deliveries = spark.createDataFrame([(1, first, 1, 80.0), (2, first, 1, 90.0), (3, first, 2, 100.0), (4, second, 1, 100.0)],
+                                       "delivery_id long, delivered_on date, feed_row_id long, value double")
+    deals = spark.createDataFrame([], DEALS)
+    lines = spark.createDataFrame([], "deal_id long, total_price_net double, solution_family string, solution string")
+    for days in [[second], [first], [second]]:
+        rows = publish.scorecard_history(deals, lines, feed, deliveries, f"{scratch_dir}/history", days).orderBy("refresh_date").collect()
+    assert [(r.actual, r.status, r.previous_refresh_status, r.status_changed) for r in rows] == [
+        (90.0, "Red", None, None), (100.0, "Green", "Red", True)]
