@@ -250,7 +250,11 @@ def laid_out(texts: list[str], rng: np.random.Generator) -> tuple[str, list[bool
 
 def learn_blocks(pages: DataFrame, sample: int = SAMPLE) -> BlockLabeller:
     """A labeller trained on pages laid out with text from the first 20,000 characters of at most ``sample`` of ``pages``."""
-    rows = pages.where("html is not null").orderBy(F.xxhash64("page_id"), "page_id").select(F.substring("html", 1, 20_000)).limit(sample).collect()
+    # The ids are chosen first, so that tasks send ids and not whole pages to be ranked.
+    by_hash = [F.xxhash64("page_id"), "page_id"]
+    chosen = pages.select(F.col("page_id").alias("_chosen")).distinct().orderBy(F.xxhash64("_chosen"), "_chosen").limit(sample)
+    rows = (pages.join(F.broadcast(chosen), F.col("page_id").eqNullSafe(F.col("_chosen")), "left_semi").groupBy("page_id")
+            .agg(F.min(F.substring("html", 1, 20_000)).alias("html")).where("html is not null").orderBy(*by_hash).select("html").collect())
     texts = [text for (html,) in rows for text, _ in Blocks(html).found] or ["no text"]
     rng = np.random.default_rng(0)
     made = [(Blocks(html).found, labels) for html, labels in (laid_out(texts, rng) for _ in range(3000))]
