@@ -80,7 +80,7 @@ def token_bytes(rank_file: str) -> TokenBytes:
 def token_pieces(docs: DataFrame, rank_file: str, capacity: int = CAPACITY) -> DataFrame:
     """Token counts and checksums of every document's pieces.
 
-    A document is its token ids and one end mark; only documents longer than ``capacity`` are cut, and all
+    A document is its token ids and one end mark (a mark written out in a text is text like any other); only documents longer than ``capacity`` are cut, and all
     their pieces but the first are full.
     """
     def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
