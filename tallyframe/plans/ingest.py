@@ -11,11 +11,11 @@ import hashlib
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import account_number_of
-from tallyframe.session import stage_path
+from tallyframe.session import checkpointed, stage_path
 from tallyframe.sources.files import read_if_there, replace_partitions, replace_table
 from tallyframe.sources.tables import LEDGER_ENTRIES, TIME_ENTRIES, load, table_path
 
@@ -77,36 +77,51 @@ def load_time_entries(spark: SparkSession, source_path: str, table: str, quarant
 
 # --------------------------------------------------------------------------- upsert by entry id
 
-UPSERT_BUCKETS = 16
+ROWS_IN_BUCKET = 5_000_000
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """64-bit hash of a whole row.  Which values are NULL counts too, as the hash of a column list skips those."""
+    return F.xxhash64(*[F.col(c).isNull() for c in columns], *columns)
 
 
 def _bucket(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    return F.concat(F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string"), F.lit(f"-of-{buckets}"))
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, table: str, key: str, work: str,
-                buckets: int = UPSERT_BUCKETS) -> None:
+                rows_in_bucket: int = ROWS_IN_BUCKET) -> None:
     """Upsert ``batch`` into the Parquet table at ``table`` by ``key``.
 
-    The table is partitioned by a hash bucket of the key.  Only buckets the
-    batch touches are rebuilt: their old rows minus the batch's keys, plus the
-    batch rows (one per key).  The merged buckets are written to a scratch
-    folder first and then swapped in with a dynamic partition overwrite, since
-    a table cannot be overwritten by a query that reads it.  Re-applying a
-    batch rebuilds the same buckets with the same rows.
+    The table is partitioned by a hash bucket of the key, in as many buckets as the first batch fills.  Rows that
+    the table holds already are left out, and rows with a new key are appended, so only buckets with a changed row
+    are rebuilt: in a scratch folder first, then swapped in with a dynamic partition overwrite, since a table
+    cannot be overwritten by a query that reads it.  A batch applied again, or after a stop half way, adds
+    just what is missing.
     """
-    incoming = batch.dropDuplicates([key]).withColumn("_bucket", _bucket(key, buckets))
-    touched = incoming.select("_bucket").distinct()
-    current = read_if_there(spark, table)
-    if current is not None:
-        kept = (current.join(touched, "_bucket", "left_semi")
-                .join(incoming.select(key), key, "left_anti"))
-        merged = kept.unionByName(incoming.select(*current.columns))
-    else:
-        merged = incoming
-    staged = os.path.join(work, "merge")
-    merged.write.mode("overwrite").partitionBy("_bucket").parquet(staged)
-    replace_partitions(spark.read.parquet(staged), table, ["_bucket"])
+    incoming, current = batch.dropDuplicates([key]), read_if_there(spark, table)
+    stored = current.select("_bucket").first() if current is not None else None
+    if stored is None:
+        buckets = batch.count() // rows_in_bucket + 1
+        _by_bucket(incoming.withColumn("_bucket", _bucket(key, buckets))).parquet(table)
+        return
+    content = row_hash(batch.columns)
+    known = current.select(key, content.alias("_known"))
+    news = checkpointed(incoming.withColumn("_content", content).join(known, key, "left")
+                        .where("_known IS NULL OR _known != _content")
+                        .withColumn("_bucket", _bucket(key, int(stored[0].split("-of-")[1]))))
+    changed = news.where("_known IS NOT NULL").select(*current.columns)
+    touched = [r[0] for r in changed.select("_bucket").distinct().collect()]
+    if touched:
+        kept = current.where(F.col("_bucket").isin(touched)).join(changed.select(key), key, "left_anti")
+        staged = os.path.join(work, "merge")
+        _by_bucket(kept.unionByName(changed)).parquet(staged)
+        replace_partitions(spark.read.parquet(staged), table, ["_bucket"])
+    _by_bucket(news.where("_known IS NULL").select(*current.columns)).mode("append").parquet(table)
+
+
+def _by_bucket(df: DataFrame) -> DataFrameWriter:
+    return df.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket")
 
 
 def _completed(spark: SparkSession, log_path: str) -> set[str]:
@@ -119,13 +134,12 @@ def ledger_upsert(spark: SparkSession, ledger: DataFrame, table: str, work: str,
     """Apply yearly ledger batches in order, merging each by entry id; resume skips applied batches.
 
     A small log of applied batches, each with a hash of its rows, sits next to the table, so that a changed batch
-    is applied again; a stop between
-    the merge and the log entry only means the batch is merged again, which
+    is applied again; a stop between the merge and the log entry only means that the batch is merged again, which
     leaves the table unchanged.
     """
     log_path = os.path.join(work, "applied_batches")
     content = ledger.groupBy("book_year").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*ledger.columns).cast("decimal(38)")).alias("hash"))
+        F.count(F.lit(1)).alias("rows"), F.sum(row_hash(ledger.columns).cast("decimal(38)")).alias("hash"))
     batches = {r.book_year: f"book_year={r.book_year} rows={r.rows} hash={r.hash}" for r in content.collect()}
     done = _completed(spark, log_path)
     for year in sorted(y for y in batches if y is not None) if years is None else years:

@@ -54,6 +54,24 @@ def test_upsert_replaces_and_is_idempotent(spark, scratch_dir):
         sorted((k, v) for k, v in amounts.items())
 
 
+def test_upsert_over_several_buckets_writes_only_what_changed(spark, scratch_dir):
+    def batch(ids, memo, party):
+        return _ledger_rows(spark, [(i, 2024, dt.date(2024, 1, 5), "S", party, None, None, "6100 Wages", "Expense", Decimal(i), memo) for i in ids])
+
+    def files():
+        return {os.path.join(folder, f) for folder, _, found in os.walk(table) for f in found if f.endswith(".parquet")}
+
+    table, work = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "w")
+    ingest.merge_batch(spark, batch(range(100), "m", None), table, "entry_id", work, rows_in_bucket=20)
+    first = files()
+    ingest.merge_batch(spark, batch(range(50, 120), "m", None), table, "entry_id", work)
+    assert first < files()
+    ingest.merge_batch(spark, batch([7], None, "m"), table, "entry_id", work)  # the text moved to another column
+    rows = {r.entry_id: (r.party_name, r.memo) for r in spark.read.parquet(table).collect()}
+    assert spark.read.parquet(table).count() == 120 and len(first & files()) == len(first) - 1
+    assert rows == {i: ("m", None) if i == 7 else (None, "m") for i in range(120)}
+
+
 def test_quarantine_reasons_in_order(spark, scratch_dir):
     d = dt.date(2025, 1, 5)
     rows = [(1, 2025, None, "S", None, None, None, "6100 Wages", "Expense", None, None),
