@@ -39,8 +39,9 @@ ENTITY = re.compile(r"(?<![\w.+-])(?:" + "|".join([
     *[rf"(?:{titles})\.? (?P<given{g}>{NAME})(?: (?P<family{g}>{NAME}))?\b" for g, titles in TITLES.items()],
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})",
 ]) + ")")
-# Any text with an entity matches this; texts that don't are passed on as they are.
-SUSPECT = r"@|\d{3}|\d\.\d|[=:]\s*[\"']?[\w+/.-]{8}|\b(" + "|".join(TITLES.values()) + r")\.? "
+# Any text with an entity matches this; texts that don't are passed on as they are.  Each part is what all forms of
+# some kind of entity have in common, with digits of all scripts, as ``ENTITY`` takes them.
+SUSPECT = r"[@=:]|\+\p{Nd}|\p{Nd}{3}|\p{Nd}\.\p{Nd}|AKIA|(?:" + "|".join(TITLES.values()) + r")\.? "
 
 
 def entities(text: str) -> Iterator[tuple[str, str, int, int]]:
