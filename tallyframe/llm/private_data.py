@@ -1,7 +1,8 @@
 """Personal data replaced by surrogates of the same type and format.
 
-Every entity (an e-mail address, phone or card number, IP address, secret, or a name after a title) gets a
-surrogate derived from a key, so that one entity has one surrogate throughout the corpus.  Surrogates are then
+Every entity (an e-mail address, phone or card number, IP address, secret, or a name) gets a surrogate derived
+from a key, so that one entity has one surrogate throughout the corpus.  A name is known by a title before it,
+and then replaced in all of its text, with and without the title.  Surrogates are then
 checked over the whole corpus: one that two entities share, or that is itself an entity found in the corpus,
 is derived anew for all but one of them, until none is left.  Only the distinct entities are shuffled for that,
 and only texts that may hold any are joined with their surrogates.
@@ -29,14 +30,22 @@ TITLES = {"m": "Mr|Herr|Monsieur|Señor|Sr|Sir|Господин", "f": "Mrs|Ms|M
 SYLLABLES = {"LATIN": "ba be da do fa fe ga ka la le li ma mi na ne ra ri sa so ta te va vi", "CYRILLIC": "ба бе ва ве га да ка ла ле ма ми на не ра ри са со та те"}
 ENDINGS = {"LATIN": {"m": "n", "f": "a", "x": "l", "family": "rd"}, "CYRILLIC": {"m": "н", "f": "я", "x": "ль", "family": "ров"}}
 
-NAME = r"[^\W\d_a-zа-я][^\W\d_A-ZА-Я]+"
+CAPITAL = "[" + "".join(c for c in map(chr, range(0x530)) if c.isupper()) + "]"
+WORD = rf"(?:{CAPITAL}['’])?{CAPITAL}[^\W\d_]+"
+PARTICLES = r"(?:(?:von|van|vom|zu|zur|de|del|della|der|den|des|di|da|dos|du|la|le|el|al|bin|ter|y) )*"
+# After an initial's point, these words begin a sentence and are no name.
+OPENERS = "The|An?|He|She|It|They|We|I|You|Der|Die|Das|Er|Sie|Es|Wir|Ich|Le|La|Les|Il|Elle|El|Los|Las|Él|Ella|Una?|Une|Он|Она|Они|Мы|Я"
+NEXT = rf"(?:-| {PARTICLES}|(?<=[ .-]{CAPITAL})\.[ -]?(?!(?:{OPENERS})\b){PARTICLES})"
+NAMES = rf"{PARTICLES}(?:{WORD}|{CAPITAL}(?!\w))(?:{NEXT}(?:{WORD}|{CAPITAL}(?=\.| {WORD}))){{0,4}}(?!\w)"
+NAME = re.compile(rf"(?<!\w)(?:{WORD}|{CAPITAL}(?!\w))")
+MENTION = re.compile(rf"(?<!\w)(?P<initials>(?:{CAPITAL}\.[ -]?)*)(?P<name>{WORD})")
 ENTITY = re.compile(r"(?<![\w.+-])(?:" + "|".join([
     r"(?P<card>\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7})(?!\w)",
     r"(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\w|\.\d)",
     r"(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})(?!\w)",
     r"(?P<accesskey>AKIA[0-9A-Z]{16})\b",
     r"(?i:token|password|passwd|secret|api[_-]?key)\s*[=:]\s*[\"']?(?P<secret>[\w+/.-]{8,})",
-    *[rf"(?:{titles})\.? (?P<given{g}>{NAME})(?: (?P<family{g}>{NAME}))?\b" for g, titles in TITLES.items()],
+    *[rf"(?:{titles})\.? (?:(?:{TITLES['x']})\.? )*(?P<{g}>{NAMES})" for g, titles in TITLES.items()],
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})",
 ]) + ")")
 # Any text with an entity matches this; texts that don't are passed on as they are.  Each part is what all forms of
@@ -44,22 +53,54 @@ ENTITY = re.compile(r"(?<![\w.+-])(?:" + "|".join([
 SUSPECT = r"[@=:]|\+\p{Nd}|\p{Nd}{3}|\p{Nd}\.\p{Nd}|AKIA|(?:" + "|".join(TITLES.values()) + r")\.? "
 
 
-def entities(text: str) -> Iterator[tuple[str, str, int, int]]:
-    """Kind, normalised value, start and end of each entity.
+def entities(text: str) -> list[tuple[str, str, int, int]]:
+    """Kind, normalised value, start and end of each entity, in order.
 
-    Numbers are normalised to their digits, addresses and names to lower case; a name alone after a title
-    without a given name is a family name.
+    Numbers are normalised to their digits, addresses and names to lower case.  Each word of a name is an entity.
     """
+    found, names, gaps = [], [], [0]
     for match in ENTITY.finditer(text):
-        for kind in (k for k, v in match.groupdict().items() if v and k != "gap"):
-            value = match[kind]
-            if kind.startswith(("given", "family")):
-                name = "family" if kind[:-1] == "family" or not match[f"family{kind[-1]}"] else kind
-                yield name, value.lower(), *match.span(kind)
-            elif kind in ("phone", "card"):
-                yield kind, re.sub(r"\D", "", value), *match.span(kind)
-            else:
-                yield kind, value.lower() if kind == "email" else value, *match.span(kind)
+        kind = match.lastgroup
+        value, (start, end) = match[kind], match.span(kind)
+        gaps += match.span()
+        if kind in TITLES:
+            family = start + max(value.rfind(" "), value.rfind(".")) + 1
+            names += [("family" if m.start() >= family else f"given{kind}", family > start, m) for m in NAME.finditer(text, start, end)]
+        elif kind in ("phone", "card"):
+            found.append((kind, re.sub(r"\D", "", value), start, end))
+        else:
+            found.append((kind, value.lower() if kind == "email" else value, start, end))
+    return sorted(found + named(text, names, [*gaps, len(text)]), key=lambda e: e[2]) if names else found
+
+
+def named(text: str, names: list[tuple[str, bool, re.Match]], gaps: list[int]) -> list[tuple[str, str, int, int]]:
+    """The entities of the titled ``names`` (kind, whether part of a longer name, match), and of the same names in the ``gaps``.
+
+    A name that stands alone is a given name if a longer one in the text has it as such, else a family name; an
+    initial is that of a given name in the text, if one fits.
+    """
+    def plain(name: str) -> str:
+        return name.lower().replace("’", "'")
+
+    kinds, initials = {}, {}
+    for kind, _, m in sorted(names, key=lambda n: not n[1]):
+        if len(m[0]) > 1:
+            kinds.setdefault(plain(m[0]), kind)
+            if kind != "family":
+                initials.setdefault(plain(m[0])[0], (kind, plain(m[0])))
+    found = []
+    for kind, longer, m in names:
+        entity = (kind if longer else kinds.get(plain(m[0]), kind), plain(m[0]))
+        found.append((*(initials.get(entity[1], entity) if len(m[0]) == 1 and kind != "family" else entity), *m.span()))
+    for start, end in zip(gaps[::2], gaps[1::2]):
+        for m in MENTION.finditer(text, start, end):
+            name = plain(m["name"])
+            name = name if name in kinds else name.removesuffix("s")  # as in "the Smiths"
+            if name in kinds:
+                found += [(*initials.get(i[0].lower(), ("givenx", i[0].lower())), *i.span())
+                          for i in NAME.finditer(text, *m.span("initials"))]
+                found.append((kinds[name], name, m.start("name"), m.end("name") - (name != plain(m["name"]))))
+    return found
 
 
 def surrogate(kind: str, value: str, key: str, attempt: int) -> str:
@@ -102,6 +143,8 @@ def replaced(text: str, surrogates: dict[tuple[str, str], str]) -> str:
         if kind in ("phone", "card"):
             digits = iter(new)
             new = re.sub(r"\d", lambda _: next(digits), old)
+        elif len(old) == 1:  # an initial
+            new = new[0].upper()
         elif old.isupper():
             new = new.upper()
         elif kind == "family" or kind.startswith("given"):
