@@ -39,15 +39,18 @@ NEXT = rf"(?:-| {PARTICLES}|(?<=[ .-]{CAPITAL})\.[ -]?(?!(?:{OPENERS})\b){PARTIC
 NAMES = rf"{PARTICLES}(?:{WORD}|{CAPITAL}(?!\w))(?:{NEXT}(?:{WORD}|{CAPITAL}(?=\.| {WORD}))){{0,4}}(?!\w)"
 NAME = re.compile(rf"(?<!\w)(?:{WORD}|{CAPITAL}(?!\w))")
 MENTION = re.compile(rf"(?<!\w)(?P<initials>(?:{CAPITAL}\.[ -]?)*)(?P<name>{WORD})")
+# The keyword may end or begin a longer name (DB_PASSWORD, secret_access_key) and stand in quotes.  A value has a letter
+# or digit, unlike a line to fill in; in quotes it may hold any mark.
+SECRET = (r"(?:[Tt](?i:oken)|[Pp](?i:assword|asswd)|[Ss](?i:ecret)|[Aa](?i:pi[_-]?key))(?i:[_-]?(?:access|key|value))*\\?[\"']?\s*[=:]\s*\\?(?P<quote>[\"'])?"
+          r"(?P<secret>(?=[^\s\"'\\]*[^\W_])(?(quote)[^\s\"'\\]{8,}|[^\s\"'\\<>(){}\[\],;&]{7,}[\w=+/-]))")
 ENTITY = re.compile(r"(?<![\w.+-])(?:" + "|".join([
     r"(?P<card>\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7})(?!\w)",
     r"(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\w|\.\d)",
     r"(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})(?!\w)",
     r"(?P<accesskey>AKIA[0-9A-Z]{16})\b",
-    r"(?i:token|password|passwd|secret|api[_-]?key)\s*[=:]\s*[\"']?(?P<secret>[\w+/.-]{8,})",
     *[rf"(?:{titles})\.? (?:(?:{TITLES['x']})\.? )*(?P<{g}>{NAMES})" for g, titles in TITLES.items()],
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})",
-]) + ")")
+]) + ")|" + SECRET)
 # Any text with an entity matches this; texts that don't are passed on as they are.  Each part is what all forms of
 # some kind of entity have in common, with digits of all scripts, as ``ENTITY`` takes them.
 SUSPECT = r"[@=:]|\+\p{Nd}|\p{Nd}{3}|\p{Nd}\.\p{Nd}|AKIA|(?:" + "|".join(TITLES.values()) + r")\.? "
@@ -123,7 +126,7 @@ def surrogate(kind: str, value: str, key: str, attempt: int) -> str:
         n = next(stream)
         if hexadecimal:
             return "0123456789abcdef"[n % 16]
-        return str(n % 10) if c.isdigit() else chr(97 + n % 26) if c.islower() else chr(65 + n % 26) if c.isupper() else c
+        return str(n % 10) if c.isdigit() else chr(65 + n % 26) if c.isupper() else chr(97 + n % 26) if c.isalpha() else c
 
     changed = value[:fixed] + "".join(map(other, value[fixed:tail])) + value[tail:]
     return changed[:-1] + check_digit(changed[:-1]) if kind == "card" else changed
