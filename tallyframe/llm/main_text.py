@@ -9,7 +9,7 @@ out here, in many designs, with text from a bounded sample of the given ones.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from zlib import crc32
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyframe.sources.tables import load
 
 SAMPLE = 2000
-PATH, WORDS, HIDDEN = 96, 32, 24
+PATH, WORDS, HIDDEN = 256, 32, 24
 HIDDEN_TAGS = {"script", "style", "template", "noscript", "svg", "iframe", "object"}
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -32,12 +32,15 @@ BLOCK_ENDS_P = set("address article aside blockquote div dl fieldset footer form
 
 
 class Blocks(HTMLParser):
-    """Text blocks of a page in order, each with the words of its tags, their classes, ids and roles."""
+    """Text blocks of a page in order, each with the hashed words of all tags above it, their classes, ids and roles.
+
+    The hashes are bits of a number, which every open tag takes over from the one above it and adds its own to.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, list[str]]] = []
-        self.found: list[tuple[str, list[str]]] = []
+        self.open: list[tuple[str, int, bool]] = []  # tag, hashed names down to it, whether its text is hidden
+        self.found: list[tuple[str, int]] = []
         self.text: list[str] = []
         self.feed(html)
         self.close()
@@ -46,7 +49,7 @@ class Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.found.append((text, [w for _, words in self.open[-5:] for w in words]))
+            self.found.append((text, self.open[-1][1] if self.open else 0))
         self.text = []
 
     def leave(self, at: int) -> None:
@@ -63,7 +66,10 @@ class Blocks(HTMLParser):
             self.leave(len(self.open) - 1)
         if tag not in VOID:
             names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-            self.open.append((tag, [f"<{tag}>", *re.findall(r"[a-z]+", names.lower())]))
+            _, path, hidden = self.open[-1] if self.open else ("", 0, False)
+            for name in (f"<{tag}>", *re.findall(r"[a-z]+", names.lower())):
+                path |= 1 << crc32(name.encode()) % PATH
+            self.open.append((tag, path, hidden or tag in HIDDEN_TAGS))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -72,20 +78,19 @@ class Blocks(HTMLParser):
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
-            at = max((i for i, (name, _) in enumerate(self.open) if name == tag), default=None)
+            at = max((i for i, (name, *_) in enumerate(self.open) if name == tag), default=None)
             self.end_block() if at is None else self.leave(at)
 
     def handle_data(self, data):
-        if not any(tag in HIDDEN_TAGS for tag, _ in self.open[-2:]):
+        if not (self.open and self.open[-1][2]):
             self.text.append(data)
 
 
-def described(blocks: list[tuple[str, list[str]]]) -> np.ndarray:
+def described(blocks: list[tuple[str, int]]) -> np.ndarray:
     """One vector for each block: hashed names above it, hashed words in it, its length and place."""
     out = np.zeros((len(blocks), PATH + WORDS + 4), "float32")
-    for i, (row, (text, names)) in enumerate(zip(out, blocks)):
-        for name in names:
-            row[crc32(name.encode()) % PATH] = 1
+    for i, (row, (text, path)) in enumerate(zip(out, blocks)):
+        row[:PATH] = np.unpackbits(np.frombuffer(path.to_bytes(PATH // 8, "little"), "uint8"), bitorder="little")
         words = text.lower().split(" ", 12)[:12]
         for word in words:
             row[PATH + crc32(word.encode()) % WORDS] += 1 / len(words)
@@ -203,6 +208,9 @@ OTHER = {
     "footer": "footer/div class=footer/div id=footer/div class=copyright/div role=contentinfo",
 }
 
+# What stands between a part and its blocks, whatever the part is.
+WITHIN = "div/div/section/article/ul><li/ol><li/div class=inner/div class=row/div class=col/div class=body/div class=wrap/table><tr><td".split("/")
+
 
 def laid_out(texts: list[str], rng: np.random.Generator) -> tuple[str, list[bool]]:
     """A page made of ``texts`` in a random design, and for each of its blocks whether it is main text."""
@@ -211,10 +219,19 @@ def laid_out(texts: list[str], rng: np.random.Generator) -> tuple[str, list[bool
         start = rng.integers(max(len(words) - most, 0) + 1)
         return " ".join(words[start:start + rng.integers(least, most + 1)]).replace("&", "&amp;").replace("<", "&lt;") or "-"
 
+    def nesting(most: int) -> Callable[[str], str]:
+        tags = [str(t) for t in rng.choice(WITHIN, rng.integers(1, most + 1))]
+        before = "".join(f"<{t}>" for t in tags)
+        after = "".join(f"</{name.split()[0]}>" for t in tags[::-1] for name in t.split("><")[::-1])
+        return lambda inner: before + inner + after
+
     def part(kinds: str, blocks: list[str]) -> str:
         tag, _, names = str(rng.choice(kinds.split("/"))).partition(" ")
         attribute, _, value = names.partition("=")
-        inner = "".join(blocks)
+        if rng.random() < 0.3:
+            around = nesting(3)
+            blocks = [around(b) for b in blocks]
+        inner = nesting(4)("".join(blocks)) if rng.random() < 0.5 else "".join(blocks)
         return f'<{tag} {attribute}="{value}">{inner}</{tag}>' if names else f"<{tag}>{inner}</{tag}>"
 
     def other(kind: str) -> tuple[str, int]:

@@ -30,6 +30,21 @@ def test_main_text_of_given_and_odd_pages(spark, small_dir):
     assert right >= 0.98 * len(article)
 
 
+def test_main_text_of_deeply_nested_pages(spark, small_dir):
+    """Made-up pages; what is nested deep still belongs to the part that holds it."""
+    model = main_text.learn_blocks(spark.read.parquet(os.path.join(small_dir, "pages.parquet")))
+    story = "The harbour was rebuilt in stone after the great storm of that winter."
+    page = f"""<html><body><div class="page"><div><div class="menu"><div><ul><li><div>Home</div></li><li><div>News</div></li></ul></div></div>
+        <article><div><div class="row"><section><div><h1>Harbour</h1><p>{story}</p><p>{story}</p></div></section></div></div></article>
+        <noscript><div><p>Please turn scripts on.</p></div></noscript><svg><g><g><text>Drawn words</text></g></g></svg>
+        <section class="comments"><ol><li><article><div><p>I remember that storm, it took our roof and the boat.</p></div></article></li>
+        <li><article><div><p>Thank you for this story.</p></div></article></li></ol></section></div></div></body></html>"""
+    blocks = main_text.Blocks(page).found
+    assert not any(t in ("Please turn scripts on.", "Drawn words") for t, _ in blocks)
+    kept = [t for (t, _), yes in zip(blocks, model.is_main([main_text.described(blocks)])[0]) if yes]
+    assert kept == ["Harbour", story, story]
+
+
 def test_nearest_vectors_match_brute_force(spark):
     x = np.random.default_rng(3).normal(0, 0.3, (600, 12)).astype("float32")
     x[7] = x[8] = x[9]
