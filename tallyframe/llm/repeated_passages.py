@@ -2,8 +2,9 @@
 
 Every sentence opens one run of sentences and closes another: the shortest ones of at least two sentences and
 25 words.  The hash of each run meets its equals from the whole corpus; the run that comes first in the order of
-``doc_id`` stays, and the sentences of all others go.  A passage of 50 words or more is covered whole, as each
-of its sentences opens or closes a run within it.
+``doc_id`` stays, and the sentences of all others go.  Long sentences are cut into parts that count as sentences,
+of at most 24 words, at places that depend on the words around them only.  A passage of 50 words or more is covered
+whole, as each of its sentences opens or closes a run within it.
 """
 
 from __future__ import annotations
@@ -24,13 +25,29 @@ from tallyframe.sources.tables import load
 SENTENCES = 2
 WORDS = 25
 BASE = 0x9E3779B97F4A7C15
-# A sentence ends at its mark or at a line break; where a passage was pasted in, also between a word in lower
-# case and a capital.
-BOUNDARY = re.compile(r"\n\s*| (?:(?<=[.!?] )|(?<=[a-zà-öø-ÿß,] )(?=[A-ZÀ-ÖØ-Þ]))")
+LONGEST = 23  # words of a part; fewer than WORDS, so that no run is a single part
+# A sentence ends at its mark, any other symbol but a comma, or a line break; where a passage was pasted in, also
+# between a comma, a number or a word in lower case and a capital.
+BOUNDARY = re.compile(r"\n\s*| (?:(?<=[^\w\s,] )|(?<=[a-zà-öø-ÿß\d,] )(?=[A-ZÀ-ÖØ-Þ]))")
 
 
 def sentence_starts(text: str) -> list[int]:
-    return [0, *(m.end() for m in BOUNDARY.finditer(text) if 0 < m.end() < len(text))]
+    starts = [0, *(m.end() for m in BOUNDARY.finditer(text) if 0 < m.end() < len(text))]
+    return sorted({*starts, *cuts_within(text, starts)}) if text.count(" ") > LONGEST else starts
+
+
+def cuts_within(text: str, starts: list[int]) -> list[int]:
+    """Where to cut long sentences: within any ``LONGEST`` words in a row, before the one whose hash with its next is smallest."""
+    words = text.split(" ")
+    at = np.cumsum([0, *(len(w) + 1 for w in words)])[:-1]
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), "uint64", len(words))
+    pairs = hashes[:-1] * np.uint64(BASE) + hashes[1:]
+    sentence = np.searchsorted(starts, at, "right")
+    first = np.flatnonzero(sentence[LONGEST:] == sentence[:-LONGEST]) + 1
+    best = first
+    for ahead in range(1, LONGEST - 2):  # the last word may run on into the next line
+        best = np.where(pairs[first + ahead] < pairs[best], first + ahead, best)
+    return at[np.unique(best)].tolist()
 
 
 def runs(text: str, sentences: int = SENTENCES, words: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
