@@ -37,7 +37,7 @@ JOBS: dict[str, Job] = {
         "work_item_hours_rollup", "project_margin_by_month"]),
     **_collect(scorecard, [
         "bookings_actuals", "arr_actuals", "arr_targets", "scorecard", "arr_rollforward_check",
-        "quarterly_kpi_attainment", "scorecard_benchmark"]),
+        "quarterly_kpi_attainment", "scorecard_benchmark", "metric_feed_versions"]),
     **_collect(customers, ["customer_overview"]),
     **_collect(ingest, ["load_ledger_exports", "ledger_upsert", "load_time_entries"]),
     **_collect(publish, [

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -59,7 +60,7 @@ def split_valid(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> tuple[Dat
 def load_ledger_exports(spark: SparkSession, source_path: str, table: str, quarantine: str) -> DataFrame:
     """Read ledger exports with the declared schema, quarantine invalid rows, write the table by book year.
 
-    Both outputs are replaced on every run, so reruns never append.
+    Both outputs are replaced as a whole on every run: reruns never append, and years that are gone from the source go.
     """
     raw = spark.read.schema(LEDGER_ENTRIES).parquet(source_path)
     valid, invalid = split_valid(raw, ledger_rules())
@@ -95,9 +96,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str, key: str, wor
 
     The table is partitioned by a hash bucket of the key, in as many buckets as the first batch fills.  Rows that
     the table holds already are left out, and rows with a new key are appended, so only buckets with a changed row
-    are rebuilt: in a scratch folder first, then swapped in with a dynamic partition overwrite, since a table
-    cannot be overwritten by a query that reads it.  A batch applied again, or after a stop half way, adds
-    just what is missing.
+    are rebuilt: in a scratch folder first, a new one for each merge, then swapped in with a dynamic partition
+    overwrite, since a table cannot be overwritten by a query that reads it.  A batch applied again, or after a
+    stop half way, adds just what is missing.
     """
     incoming, current = batch.dropDuplicates([key]), read_if_there(spark, table)
     stored = current.select("_bucket").first() if current is not None else None
@@ -114,14 +115,14 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str, key: str, wor
     touched = [r[0] for r in changed.select("_bucket").distinct().collect()]
     if touched:
         kept = current.where(F.col("_bucket").isin(touched)).join(changed.select(key), key, "left_anti")
-        staged = os.path.join(work, "merge")
+        staged = os.path.join(work, f"merge-{uuid.uuid4().hex}")
         _by_bucket(kept.unionByName(changed)).parquet(staged)
         replace_partitions(spark.read.parquet(staged), table, ["_bucket"])
     _by_bucket(news.where("_known IS NULL").select(*current.columns)).mode("append").parquet(table)
 
 
 def _by_bucket(df: DataFrame) -> DataFrameWriter:
-    return df.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket")
+    return df.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("_bucket")
 
 
 def _completed(spark: SparkSession, log_path: str) -> set[str]:
@@ -130,7 +131,7 @@ def _completed(spark: SparkSession, log_path: str) -> set[str]:
 
 
 def ledger_upsert(spark: SparkSession, ledger: DataFrame, table: str, work: str,
-                  years: Sequence[int] | None = None) -> DataFrame:
+                  years: Sequence[int] | None = None, rows_in_bucket: int = ROWS_IN_BUCKET) -> DataFrame:
     """Apply yearly ledger batches in order, merging each by entry id; resume skips applied batches.
 
     A small log of applied batches, each with a hash of its rows, sits next to the table, so that a changed batch
@@ -145,7 +146,8 @@ def ledger_upsert(spark: SparkSession, ledger: DataFrame, table: str, work: str,
     for year in sorted(y for y in batches if y is not None) if years is None else years:
         if year not in batches or batches[year] in done:
             continue
-        merge_batch(spark, ledger.where(F.col("book_year") == year), table, "entry_id", os.path.join(work, f"book_year={year}"))
+        merge_batch(spark, ledger.where(F.col("book_year") == year), table, "entry_id",
+                    os.path.join(work, f"book_year={year}"), rows_in_bucket)
         spark.createDataFrame([(batches[year],)], "batch string").write.mode("append").parquet(log_path)
     return spark.read.parquet(table).select(*LEDGER_COLUMNS)
 

@@ -39,6 +39,8 @@ from tallyframe.session import checkpointed, stage_path
 from tallyframe.sources.tables import load
 
 MONEY_RATE = "decimal(38,8)"
+# People's regions have a missing label of their own.
+NO_REGION = "z-No Data"
 
 STAGE_COLUMNS = [
     "entry_id", "external_id", "work_item_id", "project_id", "customer_id", "project_name", "project_type",
@@ -144,7 +146,7 @@ def enrich_entries(entries: DataFrame, work_items: DataFrame, staff: DataFrame,
         F.coalesce("ab_name", F.lit(MISSING)).alias("approved_by_name"),
         F.coalesce("rb_name", F.lit(MISSING)).alias("reported_by_name"),
         F.coalesce("pm_name", F.lit(MISSING)).alias("project_manager_name"),
-        clean_label("cb_region").alias("user_region"),
+        clean_label("cb_region", NO_REGION).alias("user_region"),
         F.col("billing_currency"),
         money(F.col("billing_rate"), "bill").alias("billing_rate"),
         money(F.col("cost_value"), "bill").alias("cost_value"),

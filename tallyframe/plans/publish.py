@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.plans import ledger, projects, recruiting, sales, scorecard
 from tallyframe.session import stage_path
-from tallyframe.sources.files import export_csv, preview, read_csv, read_if_there, replace_partitions, replace_table, version
+from tallyframe.sources.files import (
+    current_table, export_csv, preview, read_csv, read_if_there, replace_partitions, replace_table, version)
 from tallyframe.sources.tables import ACCOUNT_MAP, load, table_path
 
 DEFAULT_SNAPSHOT_DATE = dt.date(2026, 7, 15)
@@ -62,13 +63,8 @@ def publish_star_schema(spark: SparkSession, tables_dir: str, out_dir: str) -> D
 # --------------------------------------------------------------------------- exports
 
 def export_reports_csv(spark: SparkSession, reports: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Export each report to its own CSV folder (header, NULL distinct from '') and count what was written."""
-    counts = []
-    for name, df in reports.items():
-        path = os.path.join(out_dir, name)
-        export_csv(df, path)
-        counts.append((name, read_csv(spark, path, schema=df.schema, multi_line=True).count()))
-    return _counts(spark, counts)
+    """Export each report to its own CSV folder (header, NULL distinct from '') and say how many rows were written."""
+    return _counts(spark, [(name, export_csv(df, os.path.join(out_dir, name))) for name, df in reports.items()])
 
 
 def csv_round_trip(spark: SparkSession, chart: DataFrame, csv_dir: str, table: str) -> DataFrame:
@@ -104,14 +100,13 @@ def scorecard_history(deals: DataFrame, lines: DataFrame, feed: DataFrame, deliv
 
     A date's scorecard sees the deals closed and the feed values delivered by
     then.  Each date is a partition of its own, so dates can be refreshed in any
-    order and again.
+    order and again; all given ones are worked out in one pass.
     """
-    for day in refresh_dates:
-        card = scorecard.scorecard_from_sources(deals.where(F.col("close_date") <= F.lit(day)), lines,
-                                                scorecard.feed_as_of(feed, deliveries, day), since)
-        replace_partitions(card.withColumn("refresh_date", F.lit(day)).coalesce(1), table, ["refresh_date"])
+    cards = scorecard.scorecards_by_date(deals, lines, feed, deliveries, refresh_dates, since)
+    columns = [c for c in cards.columns if c != "refresh_date"]
+    replace_partitions(cards.repartition("refresh_date"), table, ["refresh_date"])
     stored = deals.sparkSession.read.parquet(table)
-    stored = stored.select(F.col("refresh_date").cast("date").alias("refresh_date"), *stored.columns[:-1])
+    stored = stored.select(F.col("refresh_date").cast("date").alias("refresh_date"), *columns)
     days = [row.refresh_date for row in stored.select("refresh_date").distinct().collect()]
     return scorecard.with_status_changes(stored, days)
 
@@ -163,7 +158,7 @@ def scorecard_refresh(spark: SparkSession, tables_dir: str, out_dir: str,
     feed = load(spark, tables_dir, "metric_feed")
 
     def stage(name: str) -> DataFrame:
-        return spark.read.parquet(os.path.join(out_dir, name))
+        return current_table(spark, os.path.join(out_dir, name))
 
     stages = {
         "bookings_actuals": lambda: scorecard.bookings_actuals(deals, lines, since),
@@ -186,7 +181,7 @@ def nightly_reporting_run(spark: SparkSession, tables_dir: str, out_dir: str,
     star_dir = os.path.join(out_dir, "star")
 
     def star(name: str) -> DataFrame:
-        return spark.read.parquet(os.path.join(star_dir, name))
+        return current_table(spark, os.path.join(star_dir, name))
 
     def dims() -> dict[str, DataFrame]:
         return {n: star(n) for n in ["dim_project", "dim_work_item", "dim_customer", "dim_currency", "dim_user"]}

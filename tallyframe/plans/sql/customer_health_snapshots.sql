@@ -26,7 +26,7 @@ WITH rates AS (
            coalesce(ab.display_name, 'z - No Data') AS approved_by_name,
            coalesce(rb.display_name, 'z - No Data') AS reported_by_name,
            coalesce(pm.display_name, 'z - No Data') AS project_manager_name,
-           coalesce(regexp_replace(cb.region_id, '^/[^/]*/', ''), 'z - No Data') AS user_region,
+           coalesce(regexp_replace(cb.region_id, '^/[^/]*/', ''), 'z-No Data') AS user_region,
            te.billing_currency,
            te.billing_rate * r_bill.rate AS billing_rate,
            te.cost_value * r_bill.rate AS cost_value,

@@ -1,11 +1,18 @@
-"""File sinks and sources: CSV import/export, table replacement and published stages."""
+"""File sinks and sources: CSV import/export and replaced tables.
+
+A table that is replaced as a whole is kept in versions: each write goes to a folder of its own, and a small log
+beside them names the current one.  The log is written last, so a write that stops half way leaves the earlier
+version in place, and readers of it are never disturbed.
+"""
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,9 +45,12 @@ CSV_READ_OPTIONS = {
 }
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header into folder ``path``, replacing an earlier export."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def export_csv(df: DataFrame, path: str) -> int:
+    """Write ``df`` as CSV with a header into folder ``path``, replacing an earlier export; returns the rows counted on the way."""
+    written = Observation()
+    counted = df.observe(written, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return written.get["rows"]
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -61,13 +71,29 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
+VERSION_LOG = "_versions"
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and return the stored table."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Make ``df`` the current version of the Parquet table at ``path`` and return it as stored.
+
+    Earlier versions stay for those who still read them; a table's owner decides when to delete their folders.
+    """
+    spark, folder = df.sparkSession, f"version-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(os.path.join(path, folder))
+    log = read_if_there(spark, os.path.join(path, VERSION_LOG))
+    last = log.agg(F.max("number")).first()[0] if log is not None else None
+    spark.createDataFrame([((last or 0) + 1, folder)], "number long, folder string").coalesce(1).write.mode("append").parquet(
+        os.path.join(path, VERSION_LOG))
+    return spark.read.parquet(os.path.join(path, folder))
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current version of the table at ``path``, or None where none has been finished."""
+    log = read_if_there(spark, os.path.join(path, VERSION_LOG))
+    if log is None:
+        return None
+    return spark.read.parquet(os.path.join(path, log.agg(F.max_by("folder", F.struct("number", "folder"))).first()[0]))
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

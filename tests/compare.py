@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "ledger_entries", "account_map", "budget_plan", "metric_feed", "accounts", "deals", "deal_lines",
-    "staff", "work_items", "time_entries", "fx_rates", "job_applications",
+    "staff", "work_items", "time_entries", "fx_rates", "job_applications", "feed_deliveries",
 ]
 
 

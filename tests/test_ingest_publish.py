@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from tallyframe.plans import ingest, publish, quality, sql_statement
-from tallyframe.sources.files import export_csv, read_csv
+from tallyframe.sources.files import current_table, export_csv, read_csv, replace_table
 from tallyframe.sources.tables import ACCOUNT_MAP, LEDGER_ENTRIES, load
 from tests.compare import assert_same_rows
 
@@ -84,7 +84,7 @@ def test_quarantine_reasons_in_order(spark, scratch_dir):
     _ledger_rows(spark, rows).write.parquet(src)
     out = ingest.load_ledger_exports(spark, src, os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q"))
     assert [r.entry_id for r in out.collect()] == [5]
-    reasons = {r.entry_id: r.reason for r in spark.read.parquet(os.path.join(scratch_dir, "q")).collect()}
+    reasons = {r.entry_id: r.reason for r in current_table(spark, os.path.join(scratch_dir, "q")).collect()}
     assert reasons == {1: "missing posting_date", 2: "missing amount", 3: "bad account number",
                        4: "bad account number"}
 
@@ -121,24 +121,53 @@ def test_changed_batch_is_applied_again(spark, scratch_dir):
 
 def test_scorecard_refresh_sees_changed_inputs(spark, small_dir, scratch_dir):
     for name in ("deals", "deal_lines", "metric_feed"):
-        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), scratch_dir)
+        shutil.copyfile(os.path.join(small_dir, f"{name}.parquet"), os.path.join(scratch_dir, f"{name}.parquet"))
     out = os.path.join(scratch_dir, "out")
     before = publish.scorecard_refresh(spark, scratch_dir, out).where("metric = 'ARR'").selectExpr("sum(actual)").first()[0]
     feed = load(spark, small_dir, "metric_feed")
     doubled = os.path.join(scratch_dir, "doubled")
     feed.withColumn("value", (feed["value"] * 2).cast("decimal(18,6)")).coalesce(1).write.parquet(doubled)
     part = next(f for f in os.listdir(doubled) if f.endswith(".parquet"))
-    shutil.copy(os.path.join(doubled, part), os.path.join(scratch_dir, "metric_feed.parquet"))
+    shutil.copyfile(os.path.join(doubled, part), os.path.join(scratch_dir, "metric_feed.parquet"))
     after = publish.scorecard_refresh(spark, scratch_dir, out).where("metric = 'ARR'").selectExpr("sum(actual)").first()[0]
     assert after == pytest.approx(2 * before)
 
 
 def test_csv_exports_count_values_with_line_breaks(spark, scratch_dir):
     report = spark.createDataFrame([("two\nlines", 1), (None, 2)], "a string, b int")
-    assert publish.export_reports_csv(spark, {"r": report}, scratch_dir).first().rows == 2
+    counts = publish.export_reports_csv(spark, {"r": report, "none": report.where("false"), "never": spark.createDataFrame([], report.schema)}, scratch_dir)
+    assert {r.dataset: r.rows for r in counts.collect()} == {"r": 2, "none": 0, "never": 0}
 
 
 def test_column_profile_tells_microseconds_apart(spark):
     df = spark.sql("SELECT explode(array(timestamp_ntz'2025-01-01 00:00:00.000100', timestamp_ntz'2025-01-01 00:00:00.000200')) t") \
         .selectExpr("t", "array(t) AS nested")
     assert [r.distinct_values for r in quality.column_profile(df, "x").collect()] == [2, 2]
+
+
+def test_correcting_a_year_twice_keeps_rows_added_between(spark, scratch_dir):
+    def rows(year, ids, amount):
+        return [(i, year, dt.date(year, 1, 5), "S", None, None, None, "6100 Wages", "Expense", Decimal(amount), None) for i in ids]
+
+    table, work = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "w")
+    first, more = rows(2024, range(60), 1), rows(2025, range(100, 160), 1)
+    for ledger in (first, first[1:] + rows(2024, [0], 2), first[1:] + rows(2024, [0], 2) + more, first[1:] + rows(2024, [0], 3) + more):
+        out = ingest.ledger_upsert(spark, _ledger_rows(spark, ledger), table, work, rows_in_bucket=20)
+        assert sorted((r.entry_id, r.amount) for r in out.collect()) == sorted((r[0], r[9]) for r in ledger)
+
+
+def test_a_replaced_table_holds_the_new_rows_only(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, 2024), (2, 2025)], "id int, year int")
+    assert current_table(spark, scratch_dir) is None
+    assert replace_table(rows, scratch_dir, ["year"]).count() == 2
+    assert replace_table(rows.where("year = 2025"), scratch_dir, ["year"]).count() == 1
+    assert [tuple(r) for r in current_table(spark, scratch_dir).select("id", "year").collect()] == [(2, 2025)]
+
+
+def test_a_write_that_stops_leaves_the_old_table(spark, scratch_dir):
+    old = replace_table(spark.range(5), scratch_dir)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        replace_table(spark.range(100).selectExpr("if(id = 99, raise_error('stopped on purpose'), id) AS id"), scratch_dir)
+    assert current_table(spark, scratch_dir).count() == 5
+    replace_table(old.selectExpr("id + 1 AS id"), scratch_dir)  # a table can be replaced by what is read from it
+    assert sorted(r.id for r in current_table(spark, scratch_dir).collect()) == [1, 2, 3, 4, 5] and old.count() == 5

@@ -5,15 +5,17 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.plans import publish, scorecard, sql_statement
-from tallyframe.sources.tables import DEALS
+from tallyframe.sources.tables import DEALS, load
 from tests.compare import assert_same_rows
 
 
 @pytest.mark.parametrize("name", [
     "arr_rollforward_check",
     "quarterly_kpi_attainment",
+    "metric_feed_versions",
 ])
 def test_matches_sql(spark, sf_dir, name):
     df = getattr(scorecard, f"run_{name}")(spark, sf_dir)
@@ -104,3 +106,38 @@ def test_history_keeps_what_each_refresh_knew(spark, scratch_dir):
         rows = publish.scorecard_history(deals, lines, feed, deliveries, f"{scratch_dir}/history", days).orderBy("refresh_date").collect()
     assert [(r.actual, r.status, r.previous_refresh_status, r.status_changed) for r in rows] == [
         (90.0, "Red", None, None), (100.0, "Green", "Red", True)]
+
+
+def test_feed_versions_end_and_start_anew(spark):
+    """Row 1: 5, again 5, 7, unknown, 7; its second day has two deliveries.  Row 2 is unknown throughout, row 3 isn't in the feed."""
+    day = [dt.date(2025, m, 1) for m in range(1, 6)]
+    deliveries = spark.createDataFrame(
+        [(9, day[4], 1, 7.0), (1, day[0], 1, 5.0), (3, day[1], 1, 5.0), (2, day[1], 1, 6.0), (4, day[2], 1, 7.0), (5, day[3], 1, None),
+         (6, day[0], 2, None), (7, day[0], 3, 1.0)], "delivery_id long, delivered_on date, feed_row_id long, value double")
+    feed = spark.createDataFrame([(1, "s", day[0]), (2, "s", day[0])], "feed_row_id long, source string, month date")
+    rows = scorecard.metric_feed_versions(feed, deliveries).orderBy("version").collect()
+    assert [(r.feed_row_id, r.version, r.value, r.valid_from, r.valid_to) for r in rows] == [
+        (1, 1, 5.0, day[0], day[2]), (1, 2, 7.0, day[2], day[3]), (1, 3, 7.0, day[4], None)]
+
+
+def test_history_in_one_pass_equals_a_scorecard_for_each_date(spark, small_dir):
+    deals, lines, feed, deliveries = (load(spark, small_dir, t) for t in ("deals", "deal_lines", "metric_feed", "feed_deliveries"))
+    days = [dt.date(2025, 9, 20), dt.date(2026, 1, 31), dt.date(2026, 6, 1)]
+    both = scorecard.scorecards_by_date(deals, lines, feed, deliveries, days)
+    for day in days:
+        known = scorecard.metric_feed_versions(feed, deliveries).where((F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day)))
+        alone = scorecard.scorecard_from_sources(deals.where(F.col("close_date") <= day), lines, feed.drop("value").join(known.select("feed_row_id", "value"), "feed_row_id"))
+        found, expected = ({(r.metric, r.month): r for r in df.collect()} for df in (both.where(F.col("refresh_date") == day).drop("refresh_date"), alone))
+        assert found.keys() == expected.keys() and len(found) > 50
+        for key, row in expected.items():
+            assert [pytest.approx(v) if isinstance(v, float) else v for v in row] == list(found[key]), key
+
+
+def test_repeated_actuals_and_targets_count_once(spark):
+    kinds = "metric_group string, data_source string, month date, metric string, value double"
+    month = dt.date(2025, 1, 1)
+    actuals = spark.createDataFrame([("A", "s", month, "M", 90.0), ("B", "s", month, "M", 100.0), ("A", "s", month, "M", None),
+                                     ("C", "s", month, None, 1.0), ("C", "s", month, None, 1.0)], kinds)
+    targets = spark.createDataFrame([("T", "s", month, "M", t) for t in (80.0, 100.0)] + [("T", "s", month, None, 1.0)], kinds)
+    rows = scorecard.scorecard(actuals, targets).orderBy("metric").collect()
+    assert [(r.metric, r.metric_group, r.actual, r.target, r.status) for r in rows] == 2 * [(None, "C", 1.0, None, None)] + [("M", "B", 100.0, 100.0, "Green")]
