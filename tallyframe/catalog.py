@@ -41,7 +41,7 @@ JOBS: dict[str, Job] = {
     **_collect(customers, ["customer_overview"]),
     **_collect(ingest, ["load_ledger_exports", "ledger_upsert", "load_time_entries"]),
     **_collect(publish, [
-        "publish_star_schema", "export_reports_csv", "csv_round_trip", "preview_rows", "customer_health_snapshots",
+        "publish_star_schema", "refresh_income_statement", "export_reports_csv", "csv_round_trip", "preview_rows", "customer_health_snapshots",
         "scorecard_refresh", "scorecard_history", "nightly_reporting_run"]),
     **_collect(quality, ["column_profile", "duplicate_rows_report", "mirrored_columns"]),
     **_collect(streams, ["time_entries_stream_dedup", "ledger_stream_monthly_totals", "deal_stream_won_bookings",

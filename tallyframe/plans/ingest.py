@@ -14,10 +14,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyframe.functions.columns import account_number_of
 from tallyframe.session import checkpointed, stage_path
-from tallyframe.sources.files import read_if_there, replace_partitions, replace_table
+from tallyframe.sources.files import current_table, read_exports, read_if_there, replace_partitions, replace_table
 from tallyframe.sources.tables import LEDGER_ENTRIES, TIME_ENTRIES, load, table_path
 
 LEDGER_COLUMNS = [f.name for f in LEDGER_ENTRIES.fields]
@@ -68,6 +69,28 @@ def load_ledger_exports(spark: SparkSession, source_path: str, table: str, quara
     return replace_table(valid.dropDuplicates(), table, partition_by=["book_year"]).select(*LEDGER_COLUMNS)
 
 
+EXPORT_FIELDS = T.StructType([f for f in LEDGER_ENTRIES if f.name != "book_year"])
+
+
+def load_yearly_exports(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Load a folder of yearly ledger exports, one CSV file a year, and return the well-formed records.
+
+    Every row carries the name of its file and the fiscal year that the name ends in.  Files may have other columns
+    or another order than the rest, and a new year's file needs nothing but to be there.  Malformed records are kept
+    in the same table, apart from the others, and can be read with ``malformed_exports``.
+    """
+    rows = read_exports(spark, folder, EXPORT_FIELDS).withColumn(
+        "outcome", F.when(F.col("malformed").isNull(), "loaded").otherwise("quarantined"))
+    stored = replace_table(rows, table, partition_by=["outcome"])
+    return stored.where("outcome = 'loaded'").select(
+        "source_table", F.concat(F.lit("FY"), F.right("source_table", F.lit(4))).alias("fiscal_year"), *EXPORT_FIELDS.names)
+
+
+def malformed_exports(spark: SparkSession, table: str) -> DataFrame:
+    """Records that ``load_yearly_exports`` could not read: the name of their file and their original text."""
+    return current_table(spark, table).where("outcome = 'quarantined'").select("source_table", "malformed")
+
+
 def load_time_entries(spark: SparkSession, source_path: str, table: str, quarantine: str) -> DataFrame:
     """Read timesheet rows with the declared schema, quarantine unusable rows, write the cleaned table."""
     raw = spark.read.schema(TIME_ENTRIES).parquet(source_path)

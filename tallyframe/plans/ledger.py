@@ -142,6 +142,35 @@ def income_statement(ledger: DataFrame, chart: DataFrame, as_of: dt.date = DEFAU
                       "prior_month_amount", "trailing_3_avg", "prior_year_amount")
 
 
+def refreshed_years(stored: DataFrame | None, ledger: DataFrame, chart: DataFrame, as_of: dt.date, first_year: int) -> DataFrame:
+    """The income statement from ``first_year`` on, after that year's postings changed.
+
+    Only that year's postings are read (all of them where nothing is ``stored``).  Other years keep their stored
+    amounts; of these, earlier ones serve the comparisons, and later ones are returned with theirs worked out anew.
+    """
+    year = f"FY{first_year}"
+    if stored is None:
+        return income_statement(ledger, chart, as_of)
+    amounts = monthly_signed_amounts(ledger.where(F.col("book_year") == first_year), chart, as_of)
+    kept = stored.where(F.col("fiscal_year") != year).select(amounts.columns)
+    compared = row_comparisons(amounts.unionByName(kept), DIMENSIONS, "month", "amount")
+    return compared.where(F.col("fiscal_year") >= year)
+
+
+def changed_amounts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of two income statements whose amount differs or that only one has, with both amounts.  NULL dimensions are values."""
+    money, keys = "decimal(28,2)", ["month", *DIMENSIONS]
+    sides = before.select(*keys, F.lit(True).alias("_old"), "amount").unionByName(after.select(*keys, F.lit(False).alias("_old"), "amount"))
+    old = F.col("_old")
+    both = sides.groupBy(*keys).agg(
+        F.count_if(old).alias("_before"), F.count_if(~old).alias("_after"),
+        F.max(F.when(old, F.col("amount"))).cast(money).alias("previous_amount"), F.max(F.when(~old, F.col("amount"))).cast(money).alias("amount"))
+    status = F.when(F.col("_before") == 0, "new").when(F.col("_after") == 0, "gone").otherwise("changed")
+    change = F.coalesce("amount", F.lit(0).cast(money)) - F.coalesce("previous_amount", F.lit(0).cast(money))
+    return (both.where((F.col("_before") != F.col("_after")) | ~F.col("amount").eqNullSafe(F.col("previous_amount")))
+            .select(*keys, status.alias("status"), "previous_amount", "amount", change.cast("decimal(29,2)").alias("change")))
+
+
 def has_dense_amounts() -> Column:
     """Whether the dense statement carries a tuple's amounts: entity, account name and number are known."""
     return F.col("entity").isNotNull() & F.col("account_name").isNotNull() & F.col("account_number").isNotNull()

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.plans import ledger, projects, recruiting, sales, scorecard
-from tallyframe.session import stage_path
+from tallyframe.session import checkpointed, stage_path
 from tallyframe.sources.files import (
     current_table, export_csv, preview, read_csv, read_if_there, replace_partitions, replace_table, version)
 from tallyframe.sources.tables import ACCOUNT_MAP, load, table_path
@@ -75,6 +75,25 @@ def csv_round_trip(spark: SparkSession, chart: DataFrame, csv_dir: str, table: s
     return loaded
 
 
+# --------------------------------------------------------------------------- income statement, kept up to date
+
+def refresh_income_statement(spark: SparkSession, entries: DataFrame, chart: DataFrame, table: str, book_year: int,
+                             as_of: dt.date = ledger.DEFAULT_AS_OF) -> DataFrame:
+    """Bring the stored income statement up to date after ``book_year`` was exported anew; return what changed.
+
+    The table has a partition for each fiscal year.  The year's postings are read again, later years get new
+    comparisons from their stored amounts, and earlier years are not touched.  Where there is no table yet, the
+    whole statement is written.  A refresh without changes writes the same rows again.
+    """
+    stored = read_if_there(spark, table)
+    fresh = checkpointed(ledger.refreshed_years(stored, entries, chart, as_of, book_year))
+    year = F.col("fiscal_year") == f"FY{book_year}"
+    before = fresh.where("false") if stored is None else stored
+    changes = checkpointed(ledger.changed_amounts(before.where(year), fresh.where(year)))
+    replace_partitions(fresh.repartition("fiscal_year"), table, ["fiscal_year"])
+    return changes
+
+
 # --------------------------------------------------------------------------- snapshots
 
 def customer_health_snapshots(stg: DataFrame, accounts: DataFrame, table: str,
@@ -227,6 +246,12 @@ def run_export_reports_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_reports_csv(spark, reports, _out(spark, "csv_exports", tables_dir))
 
 
+def run_refresh_income_statement(spark: SparkSession, tables_dir: str, as_of: dt.date = ledger.DEFAULT_AS_OF,
+                                 book_year: int = 2025) -> DataFrame:
+    return refresh_income_statement(spark, load(spark, tables_dir, "ledger_entries"), load(spark, tables_dir, "account_map"),
+                                    _out(spark, "income_statement", tables_dir), book_year, as_of)
+
+
 def run_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _out(spark, "csv_round_trip", tables_dir)
     return csv_round_trip(spark, load(spark, tables_dir, "account_map"), os.path.join(root, "csv"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -71,6 +72,32 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
+def read_exports(spark: SparkSession, folder: str, schema: T.StructType, malformed: str = "malformed") -> DataFrame:
+    """All CSV files of ``folder``, whose columns may differ, with the columns of ``schema`` matched by name.
+
+    A column that a file lacks is NULL, and one that ``schema`` doesn't know is passed over.  ``source_table`` is the
+    name of a row's file without its extension.  A record that doesn't fit the schema has its original text in
+    ``malformed``, which is NULL for all others.  Values may hold line breaks, so each file is read by one task.
+
+    Which records are malformed shows only where all their columns are read: store the result before picking some.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder).select("path").collect()
+    types, alike = {f.name: f.dataType for f in schema}, {}
+    for (path,) in files:
+        header = tuple(spark.read.options(**CSV_READ_OPTIONS).option("multiLine", "true").csv(path).columns)
+        alike.setdefault(header, []).append(path)
+    parts = []
+    for header, paths in alike.items():
+        fields = [T.StructField(c, types.get(c, T.StringType())) for c in header] + [T.StructField(malformed, T.StringType())]
+        rows = (spark.read.options(**{**CSV_READ_OPTIONS, "mode": "PERMISSIVE"}).option("multiLine", "true")
+                .option("columnNameOfCorruptRecord", malformed).schema(T.StructType(fields)).csv(paths))
+        kept = [F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+        parts.append(rows.select(F.regexp_replace("_metadata.file_name", r"\.[^.]*$", "").alias("source_table"), *kept, malformed))
+    if not parts:
+        return spark.createDataFrame([], T.StructType([T.StructField("source_table", T.StringType()), *schema, T.StructField(malformed, T.StringType())]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 VERSION_LOG = "_versions"
 
 

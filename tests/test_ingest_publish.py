@@ -171,3 +171,45 @@ def test_a_write_that_stops_leaves_the_old_table(spark, scratch_dir):
     assert current_table(spark, scratch_dir).count() == 5
     replace_table(old.selectExpr("id + 1 AS id"), scratch_dir)  # a table can be replaced by what is read from it
     assert sorted(r.id for r in current_table(spark, scratch_dir).collect()) == [1, 2, 3, 4, 5] and old.count() == 5
+
+
+def test_yearly_files_with_other_columns_and_bad_records(spark, scratch_dir):
+    """Made-up exports: the second year's columns stand in another order, with one more and without the memo."""
+    os.mkdir(f"{scratch_dir}/in")
+    with open(f"{scratch_dir}/in/sales_2024.csv", "w", encoding="utf-8") as file:
+        file.write('entry_id,posting_date,subsidiary,party_name,department_path,department,account,account_type,amount,memo\n'
+                   '1,2024-01-05, S ,"a ""b"", c",,"",6100 Wages,Expense,1.50,"two\nlines é"\n'
+                   '2,2024-01-05,S,p,,,6100 Wages,Expense,pending,"m"\n3,2024-01-05,S\n')
+    with open(f"{scratch_dir}/in/sales_2025.csv", "w", encoding="utf-8") as file:
+        file.write("amount,entry_id,extra,posting_date\n2.00,4,x,2025-02-01\n,5,,\n")
+    rows = ingest.load_yearly_exports(spark, f"{scratch_dir}/in", f"{scratch_dir}/table").orderBy("entry_id").collect()
+    assert [tuple(r) for r in rows] == [
+        ("sales_2024", "FY2024", 1, dt.date(2024, 1, 5), " S ", 'a "b", c', None, "", "6100 Wages", "Expense", Decimal("1.50"), "two\nlines é"),
+        ("sales_2025", "FY2025", 4, dt.date(2025, 2, 1), *[None] * 6, Decimal("2.00"), None), ("sales_2025", "FY2025", 5, *[None] * 9)]
+    bad = ingest.malformed_exports(spark, f"{scratch_dir}/table").collect()
+    assert sorted(tuple(r) for r in bad) == [("sales_2024", '2,2024-01-05,S,p,,,6100 Wages,Expense,pending,"m"'), ("sales_2024", "3,2024-01-05,S")]
+
+
+def test_a_refresh_reads_one_year_and_leaves_earlier_ones(spark, scratch_dir):
+    chart = spark.createDataFrame([("6100", "- No Department -", "Expense", "Wages", "Sales Expense", "R")], ACCOUNT_MAP)
+
+    def entries(amounts):
+        return _ledger_rows(spark, [(i, y, dt.date(y, 3, 5), "S", None, None, None, "6100 Wages", "Expense", a and Decimal(a), None) for i, (y, a) in enumerate(amounts)])
+
+    def files(year):
+        folder = f"{scratch_dir}/fiscal_year=FY{year}"
+        return {f: os.path.getmtime(os.path.join(folder, f)) for f in os.listdir(folder)}
+
+    def stored():
+        return sorted((r.fiscal_year, r.amount, r.prior_month_amount) for r in spark.read.parquet(scratch_dir).collect())
+
+    chart_and_table = chart, scratch_dir
+    before = [(2024, 1), (2025, 10), (2026, 100)]
+    assert publish.refresh_income_statement(spark, entries(before), *chart_and_table, 2025).count() == 1
+    untouched = files(2024)
+    after = [(2024, 7), (2025, 20), (2026, 700)]  # only 2025 is refreshed
+    for expected in ([("changed", -10, -20, -10)], []):
+        changes = publish.refresh_income_statement(spark, entries(after), *chart_and_table, 2025).collect()
+        assert [(r.status, r.previous_amount, r.amount, r.change) for r in changes] == expected
+        assert stored() == [("FY2024", -1, None), ("FY2025", -20, -1), ("FY2026", -100, -20)]
+    assert files(2024) == untouched
