@@ -15,11 +15,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.numbering import packed_rows
-from tallyframe.session import checkpointed
 from tallyframe.sources.tables import load
 
 SENTENCES = 2
@@ -73,30 +72,44 @@ def without_sentences(text: str, gone: list[tuple[int, int]]) -> str:
     return "".join(text[starts[i]:starts[i + 1]] for i in range(len(starts) - 1) if i not in covered).strip()
 
 
+def batch_runs(frame: pd.DataFrame) -> pd.DataFrame:
+    """Runs of the texts in ``frame``.  Those that stand in it before are ``gone`` already, under a number of their own.
+
+    So a passage that is everywhere sends one row a batch to where its runs meet.
+    """
+    found = [runs(text or "") for text in frame["text"]]
+    row = np.repeat(np.arange(len(frame)), [len(r[0]) for r in found])
+    run, first, last = (np.concatenate([r[i] for r in found]) if found else np.zeros(0, "int64") for i in range(3))
+    owner, text_hash, span = frame["id"].to_numpy()[row], frame["hash"].to_numpy()[row], first.astype("int64") << 32 | last
+    order = np.lexsort((span, text_hash, owner, run))
+    run, owner, text_hash, span = run[order], owner[order], text_hash[order], span[order]
+    again = np.concatenate([np.zeros(min(len(run), 1), bool), run[1:] == run[:-1]])
+    # A repeated row is the same document, so its runs are where the first one's are.
+    begins = np.maximum.accumulate(np.where(again, 0, np.arange(len(run))))
+    gone = again & ~((owner == owner[begins]) & (text_hash == text_hash[begins]) & (span == span[begins]))
+    own = (owner.astype("uint64") * np.uint64(BASE) + span.astype("uint64")).view("int64")
+    return pd.DataFrame({"run": np.where(gone, own, run), "id": owner, "hash": text_hash, "span": span, "gone": gone})
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` (``doc_id``, ``text`` and any others) without repeated passages, and ``runs_removed``.
+    """``docs`` (``doc_id``, ``text`` and any others) without repeated passages, and ``runs_removed`` (in place of a column of that name).
 
     Texts without any stay as they are, NULL and empty ones too; a text that is repeated whole becomes empty.
     Rows that repeat both ``doc_id`` and text count as one document and are treated alike.
     """
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)), F.xxhash64("text")
-
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [runs(text or "") for text in frame.pop("text")]
-            yield frame.assign(run=[r[0] for r in found], first=[r[1] for r in found], last=[r[2] for r in found])
-
-    rows = checkpointed(docs.select(key[0].alias("id"), key[1].alias("hash"), F.monotonically_increasing_id().alias("row"), "text")
-                        .mapInPandas(find, "id long, hash long, row long, run array<long>, first array<int>, last array<int>"))
-    found = rows.select("row", F.inline(F.arrays_zip("run", "first", "last")))
-    shared = found.groupBy("run").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("run")
-    again = checkpointed(found.join(shared, "run", "left_semi").join(rows.select("row", "id", "hash"), "row").drop("row"))
-    firsts = again.groupBy("run").agg(F.min(F.struct("id", "hash", "first")).alias("_first"))
-    gone = (again.join(firsts, "run").where(F.struct("id", "hash", "first") != F.col("_first"))
-            .groupBy("id", "hash").agg(F.collect_set(F.struct("first", "last")).alias("gone")))
-    rewrite = F.udf(lambda text, gone: without_sentences(text, [(a, b) for a, b in gone]) if gone else text, "string", useArrow=True)
-    joined = packed_rows(docs).withColumn("id", F.coalesce(F.col("id").cast("long"), F.lit(-1 << 63))).join(gone, ["id", "hash"], "left")
-    text = rewrite("row.text", F.coalesce("gone", F.array()))
+            yield batch_runs(frame)
+
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("id"), F.hash("text").alias("hash")
+    found = docs.select(*key, "text").mapInPandas(find, "run long, id long, hash int, span long, gone boolean")
+    place = F.struct("id", "hash", "span")
+    gone = (found.withColumn("first", F.min(place).over(Window.partitionBy("run", "gone"))).where(F.col("gone") | (place != F.col("first")))
+            .groupBy("id", "hash").agg(F.collect_set("span").alias("gone")))
+    rewrite = F.udf(lambda text, gone: without_sentences(text, [(s >> 32, s & 0xFFFFFFFF) for s in gone]) if len(gone) else text, "string", useArrow=True)
+    rows = packed_rows(docs).select("row", F.coalesce(F.col("id").cast("long"), F.lit(-1 << 63)).alias("id"), F.hash("row.text").alias("hash"))
+    joined = rows.join(gone, ["id", "hash"], "left")
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(rewrite("row.text", F.coalesce("gone", F.array())))
     kept = joined.select(F.col("row").withField("text", text).alias("row"), F.coalesce(F.size("gone"), F.lit(0)).alias("removed"))
     return kept.select(F.col("row").withField("runs_removed", F.col("removed")).alias("row")).select("row.*")
 
