@@ -40,10 +40,10 @@ WORD = re.compile(r"\w+")
 
 
 class WordHashes(dict):
-    """64-bit hashes of words, kept for the words that come again."""
+    """64-bit hashes of words, kept for the words that come again, in about 20 MB."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1 << 20:
+        if len(self) > 1 << 17:
             self.clear()
         self[word] = found = xxhash.xxh64_intdigest(word)
         return found
@@ -224,6 +224,7 @@ def near_copy_groups(docs: DataFrame, threshold: float = SIMILARITY, recall: flo
             frame["sample"] = [(sampled(s) >> np.uint64(32)).astype("uint32").view("int32") for s in sets]
             frame["tokens"] = [(s >> np.uint64(32)).astype("uint32").view("int32") for s in sets]
             yield frame.astype({"doc_id": "Int64"})
+        word_hashes().clear()
 
     read_rows = checkpointed(docs.select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("row"), "text",
