@@ -32,9 +32,9 @@ UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
 class PieceTokens(dict):
-    """Encoder and decoder for one vocabulary; the ids of short words are kept for when they come again."""
+    """Encoder and decoder for one vocabulary; the ids of short words are kept for when they come again, in at most 70 MB."""
 
-    LIMIT = 1 << 19
+    LIMIT = 1 << 18
 
     def __init__(self, model_file: str):
         super().__init__()
@@ -113,15 +113,26 @@ def piece_tokens(model_file: str) -> PieceTokens:
     return PieceTokens(model_file)
 
 
+ROWS_AT_ONCE = 500
+
+
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) as doc_id and ids; NULL and empty texts have no ids."""
+    """``docs`` (``doc_id``, ``text``) as doc_id, ids and restored: whether decoding the ids gives the text back.
+
+    NULL and empty texts have no ids, and decode to the empty text.
+    """
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = piece_tokens(model_file)
         for frame in frames:
-            yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"),
-                                "ids": [np.array(tokens.encode(text or ""), "int32") for text in frame["text"]]})
+            for start in range(0, len(frame), ROWS_AT_ONCE):
+                part = frame.iloc[start:start + ROWS_AT_ONCE]
+                texts = [text or "" for text in part["text"]]
+                ids = [tokens.encode(text) for text in texts]
+                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64").to_numpy(), "ids": [np.array(i, "int32") for i in ids],
+                                    "restored": [tokens.decode(i) == text for i, text in zip(ids, texts)]}).astype({"doc_id": "Int64"})
+        tokens.clear()
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(encode, "doc_id long, ids array<int>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(encode, "doc_id long, ids array<int>, restored boolean")
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -135,5 +146,5 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole ``documents`` table as ids, with the vocabulary in TOKENIZER_DIR."""
+    """The whole ``documents`` table as ids, each decoded again, with the vocabulary in TOKENIZER_DIR."""
     return encode_documents(load(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
