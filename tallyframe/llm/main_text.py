@@ -86,14 +86,17 @@ class Blocks(HTMLParser):
             self.text.append(data)
 
 
-def described(blocks: list[tuple[str, int]]) -> np.ndarray:
-    """One vector for each block: hashed names above it, hashed words in it, its length and place."""
-    out = np.zeros((len(blocks), PATH + WORDS + 4), "float32")
-    for i, (row, (text, path)) in enumerate(zip(out, blocks)):
+FEATURES = PATH + WORDS + 4
+
+
+def described(blocks: list[tuple[str, int]], start: int = 0, stop: int | None = None) -> np.ndarray:
+    """One vector for each block from ``start`` to ``stop``: hashed names above it, hashed words in it, its length and place."""
+    part = blocks[start:stop]
+    out = np.zeros((len(part), FEATURES), "float32")
+    for i, (row, (text, path)) in enumerate(zip(out, part), start):
         row[:PATH] = np.unpackbits(np.frombuffer(path.to_bytes(PATH // 8, "little"), "uint8"), bitorder="little")
-        words = text.lower().split(" ", 12)[:12]
-        for word in words:
-            row[PATH + crc32(word.encode()) % WORDS] += 1 / len(words)
+        words = text.lower().encode().split(b" ")
+        row[PATH:PATH + WORDS] = np.bincount(np.fromiter(map(crc32, words), "int64", len(words)) % WORDS, minlength=WORDS) / len(words)
         row[-4:] = np.log1p(len(text)) / 6, text[-1] in ".!?", i / len(blocks), text.count(" ") < 3
     return out
 
@@ -118,6 +121,18 @@ def lstm(x: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, list]:
     return np.array(states), kept
 
 
+def lstm_states(driven: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The states alone, from what the inputs add to the gates and the weights of all else."""
+    h = c = np.zeros((driven.shape[1], HIDDEN), "float32")
+    states = np.zeros((*driven.shape[:2], HIDDEN), "float32")
+    for step, out in zip(driven, states):
+        gates = step + h @ weights[:-1] + weights[-1]
+        i, f, o = np.split(sigmoid(gates[:, :3 * HIDDEN]), 3, axis=1)
+        c = f * c + i * np.tanh(gates[:, 3 * HIDDEN:])
+        h = out[:] = o * np.tanh(c)
+    return states
+
+
 def lstm_slopes(back: np.ndarray, kept: list, weights: np.ndarray) -> np.ndarray:
     """Slope of the loss in ``weights``, from its slopes in the states."""
     total, dh, dc = np.zeros_like(weights), 0.0, 0.0
@@ -133,6 +148,8 @@ def lstm_slopes(back: np.ndarray, kept: list, weights: np.ndarray) -> np.ndarray
 def padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Pages side by side (step, page, feature), and which steps they fill."""
     steps = max(map(len, pages))
+    if len(pages) == 1:
+        return pages[0][:, None], np.ones((steps, 1), bool)
     x, filled = np.zeros((steps, len(pages), pages[0].shape[1]), "float32"), np.zeros((steps, len(pages)), bool)
     for i, page in enumerate(pages):
         x[:len(page), i], filled[:len(page), i] = page, True
@@ -158,15 +175,24 @@ class BlockLabeller:
         both = np.concatenate([ahead, reversed_pages(behind, filled), np.ones((*filled.shape, 1), "float32")], 2)
         return both, kept_a, kept_b
 
-    def is_main(self, pages: list[np.ndarray]) -> list[np.ndarray]:
-        """For each page, which of its blocks are main text."""
+    def driven(self, blocks: list[tuple[str, int]]) -> np.ndarray:
+        """What the blocks of a page add to the gates of both directions; their vectors are made a few at a time."""
+        weights = np.hstack([self.forward[:FEATURES], self.backward[:FEATURES]])
+        parts = [described(blocks, at, at + 2048) @ weights for at in range(0, len(blocks), 2048)]
+        return np.concatenate(parts) if parts else np.zeros((0, 8 * HIDDEN), "float32")
+
+    def is_main(self, pages: list[list[tuple[str, int]]]) -> list[np.ndarray]:
+        """For each page, given as its blocks, which of them are main text."""
         result: list = [None] * len(pages)
-        order = sorted((i for i in range(len(pages)) if len(pages[i])), key=lambda i: len(pages[i]))
+        order = sorted((i for i in range(len(pages)) if pages[i]), key=lambda i: len(pages[i]))
         while order:
             count = max(1, min(256, 50_000 // len(pages[order[-1]])))
             part, order = order[-count:], order[:-count]
-            x, filled = padded([pages[i] for i in part])
-            score = self.states(x, filled)[0] @ self.out
+            x, filled = padded([self.driven(pages[i]) for i in part])
+            half = 4 * HIDDEN
+            score = lstm_states(x[..., :half], self.forward[FEATURES:]) @ self.out[:HIDDEN] + self.out[-1]
+            behind = lstm_states(reversed_pages(x[..., half:], filled), self.backward[FEATURES:])
+            score += reversed_pages(behind, filled) @ self.out[HIDDEN:-1]
             for column, i in enumerate(part):
                 result[i] = score[:len(pages[i]), column] > 0
         return [np.zeros(0, bool) if r is None else r for r in result]
@@ -266,12 +292,12 @@ def laid_out(texts: list[str], rng: np.random.Generator) -> tuple[str, list[bool
 
 
 def learn_blocks(pages: DataFrame, sample: int = SAMPLE) -> BlockLabeller:
-    """A labeller trained on pages laid out with text from the first 20,000 characters of at most ``sample`` of ``pages``."""
+    """A labeller trained on pages laid out with text from at most ``sample`` of ``pages``."""
     # The ids are chosen first, so that tasks send ids and not whole pages to be ranked.
     by_hash = [F.xxhash64("page_id"), "page_id"]
     chosen = pages.select(F.col("page_id").alias("_chosen")).distinct().orderBy(F.xxhash64("_chosen"), "_chosen").limit(sample)
     rows = (pages.join(F.broadcast(chosen), F.col("page_id").eqNullSafe(F.col("_chosen")), "left_semi").groupBy("page_id")
-            .agg(F.min(F.substring("html", 1, 20_000)).alias("html")).where("html is not null").orderBy(*by_hash).select("html").collect())
+            .agg(F.min("html").alias("html")).where("html is not null").orderBy(*by_hash).select("html").collect())
     texts = [text for (html,) in rows for text, _ in Blocks(html).found] or ["no text"]
     rng = np.random.default_rng(0)
     made = [(Blocks(html).found, labels) for html, labels in (laid_out(texts, rng) for _ in range(3000))]
@@ -290,7 +316,7 @@ def extract_main_text(pages: DataFrame, model: BlockLabeller | None = None) -> D
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             pages = [Blocks(html or "").found for html in frame.pop("html")]
-            main = model.is_main([described(blocks) for blocks in pages])
+            main = model.is_main(pages)
             text = [" ".join(t for (t, _), yes in zip(blocks, keep) if yes) for blocks, keep in zip(pages, main)]
             yield frame.astype({"page_id": "Int64"}).assign(text=text, n_chars=[len(t) for t in text])
 
