@@ -38,7 +38,7 @@ OPENERS = "The|An?|He|She|It|They|We|I|You|Der|Die|Das|Er|Sie|Es|Wir|Ich|Le|La|L
 NEXT = rf"(?:-| {PARTICLES}|(?<=[ .-]{CAPITAL})\.[ -]?(?!(?:{OPENERS})\b){PARTICLES})"
 NAMES = rf"{PARTICLES}(?:{WORD}|{CAPITAL}(?!\w))(?:{NEXT}(?:{WORD}|{CAPITAL}(?=\.| {WORD}))){{0,4}}(?!\w)"
 NAME = re.compile(rf"(?<!\w)(?:{WORD}|{CAPITAL}(?!\w))")
-MENTION = re.compile(rf"(?<!\w)(?P<initials>(?:{CAPITAL}\.[ -]?)*)(?P<name>{WORD})")
+MENTION = re.compile(rf"(?<!\w)(?P<initials>(?:{CAPITAL}\.[ -]?){{0,4}})(?P<name>{WORD})")
 # The keyword may end or begin a longer name (DB_PASSWORD, secret_access_key) and stand in quotes.  A value has a letter
 # or digit, unlike a line to fill in; in quotes it may hold any mark.
 SECRET = (r"(?:[Tt](?i:oken)|[Pp](?i:assword|asswd)|[Ss](?i:ecret)|[Aa](?i:pi[_-]?key))(?i:[_-]?(?:access|key|value))*\\?[\"']?\s*[=:]\s*\\?(?P<quote>[\"'])?"
@@ -46,7 +46,7 @@ SECRET = (r"(?:[Tt](?i:oken)|[Pp](?i:assword|asswd)|[Ss](?i:ecret)|[Aa](?i:pi[_-
 ENTITY = re.compile(r"(?<![\w.+-])(?:" + "|".join([
     r"(?P<card>\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7})(?!\w)",
     r"(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\w|\.\d)",
-    r"(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})(?!\w)",
+    r"(?P<phone>\+(?=(?:[ .()-]*\d){8})\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})(?!\w)",
     r"(?P<accesskey>AKIA[0-9A-Z]{16})\b",
     *[rf"(?:{titles})\.? (?:(?:{TITLES['x']})\.? )*(?P<{g}>{NAMES})" for g, titles in TITLES.items()],
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})",
@@ -108,8 +108,9 @@ def named(text: str, names: list[tuple[str, bool, re.Match]], gaps: list[int]) -
 
 def surrogate(kind: str, value: str, key: str, attempt: int) -> str:
     """A replacement for ``value``, derived from the key: letters for letters, digits for digits, in the same
-    places; a name gets a name of its gender and script.  Later attempts give other and, for names, longer ones."""
-    stream = iter(hashlib.shake_256(f"{key}|{kind}|{value}|{attempt}".encode()).digest(16 + 2 * len(value)))
+    places; a name gets a name of its gender and script.  Later attempts give other and longer ones, so that a short
+    format can't be used up."""
+    stream = iter(hashlib.shake_256(f"{key}|{kind}|{value}|{attempt}".encode()).digest(32 + 2 * len(value) + attempt))
     if kind == "family" or kind.startswith("given"):
         script = unicodedata.name(value[0], "LATIN").split()[0]
         script = script if script in SYLLABLES else "LATIN"
@@ -128,7 +129,8 @@ def surrogate(kind: str, value: str, key: str, attempt: int) -> str:
             return "0123456789abcdef"[n % 16]
         return str(n % 10) if c.isdigit() else chr(65 + n % 26) if c.isupper() else chr(97 + n % 26) if c.isalpha() else c
 
-    changed = value[:fixed] + "".join(map(other, value[fixed:tail])) + value[tail:]
+    longer = ("0" if kind in ("phone", "card") else "x") * (attempt // 4)
+    changed = value[:fixed] + "".join(map(other, value[fixed:tail] + longer)) + value[tail:]
     return changed[:-1] + check_digit(changed[:-1]) if kind == "card" else changed
 
 
@@ -145,7 +147,7 @@ def replaced(text: str, surrogates: dict[tuple[str, str], str]) -> str:
         new, old = surrogates[kind, value], text[start:end]
         if kind in ("phone", "card"):
             digits = iter(new)
-            new = re.sub(r"\d", lambda _: next(digits), old)
+            new = re.sub(r"\d", lambda _: next(digits), old) + "".join(digits)
         elif len(old) == 1:  # an initial
             new = new[0].upper()
         elif old.isupper():
