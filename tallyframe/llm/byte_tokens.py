@@ -35,9 +35,9 @@ def byte_tokens(rank_file: str) -> ByteTokens:
 
 
 class Kept(dict):
-    """Results for words, kept for when they come again.  It is emptied when full, which bounds its memory to about 20 MB."""
+    """Results for words, kept for when they come again.  It is emptied when full, which bounds its memory to about 50 MB."""
 
-    LIMIT = 1 << 17
+    LIMIT = 1 << 18
 
     def __init__(self, find):
         super().__init__()

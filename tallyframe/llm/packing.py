@@ -15,21 +15,19 @@ documents by their rank among the pieces of their length:
 
 from __future__ import annotations
 
-import base64
 import os
 import re
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.llm.byte_tokens import Kept, byte_tokens
 from tallyframe.llm.numbering import number_rows, stored_pieces
 from tallyframe.sources.tables import load
 
@@ -37,54 +35,41 @@ CAPACITY = 2048
 GROUPS = 24
 END_OF_DOCUMENT = 0
 JOINED_SPACE = re.compile(r"\s ")
-# How the byte-level vocabulary splits text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACES = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
 
-class TokenBytes(dict):
-    """Token ids of text between spaces, as little-endian 32-bit integers, kept for the words that come again."""
+class TokenBytes:
+    """Token ids of whole texts, as little-endian 32-bit integers.  ``mark``, written out in a text, is one token, the first past the ranks."""
 
-    LIMIT = 1 << 19
+    def __init__(self, rank_file: str, mark: str = "<|endoftext|>"):
+        self.tokens, self.mark = byte_tokens(rank_file), mark
+        self.mark_id = np.array([len(self.tokens.ranks)], "<u4").tobytes()
+        self.words = Kept(self.whole)
 
-    def __init__(self, rank_file: str):
-        super().__init__()
-        with open(rank_file, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-    def __missing__(self, text: str) -> bytes:
-        found = np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
-        if len(text) < 40:
-            if len(self) >= self.LIMIT:
-                self.clear()
-            self[text] = found
-        return found
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokens.ids(text), "<u4").tobytes()
 
     def document(self, text: str) -> bytes:
-        """Ids of a whole text.  A single space always begins a token, so texts are cut there; white space
-        before a space joins it, and texts that have such are encoded whole."""
+        return self.mark_id.join(map(self.unmarked, text.split(self.mark)))
+
+    def unmarked(self, text: str) -> bytes:
+        """A single space always begins a token, so texts are cut there; white space before a space joins it, and
+        texts that have such are encoded whole."""
         if JOINED_SPACE.search(text):
-            return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+            return self.whole(text)
         first, *rest = text.split(" ")
-        return self[first] + b"".join([self[" " + word] for word in rest])
-
-
-@lru_cache(1)
-def token_bytes(rank_file: str) -> TokenBytes:
-    """One for each Python worker, so that its words are kept from task to task."""
-    return TokenBytes(rank_file)
+        return self.words[first] + b"".join([self.words[" " + word] for word in rest])
 
 
 def token_pieces(docs: DataFrame, rank_file: str, capacity: int = CAPACITY) -> DataFrame:
     """Token counts and checksums of every document's pieces.
 
-    A document is its token ids and one end mark (a mark written out in a text is text like any other); only documents longer than ``capacity`` are cut, and all
-    their pieces but the first are full.
+    A document is its token ids and one end mark; only documents longer than ``capacity`` are cut, and all their
+    pieces but the first are full.
     """
     def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, end = token_bytes(rank_file), np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        tokens, end = TokenBytes(rank_file), np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for frame in frames:
             found = []
             for doc_id, text in zip(frame["doc_id"].astype(object), frame["text"]):

@@ -41,7 +41,7 @@ def test_main_text_of_deeply_nested_pages(spark, small_dir):
         <li><article><div><p>Thank you for this story.</p></div></article></li></ol></section></div></div></body></html>"""
     blocks = main_text.Blocks(page).found
     assert not any(t in ("Please turn scripts on.", "Drawn words") for t, _ in blocks)
-    kept = [t for (t, _), yes in zip(blocks, model.is_main([main_text.described(blocks)])[0]) if yes]
+    kept = [t for (t, _), yes in zip(blocks, model.is_main([blocks])[0]) if yes]
     assert kept == ["Harbour", story, story]
 
 
