@@ -21,7 +21,7 @@ JOBS: dict[str, Job] = {
         "income_statement", "dense_income_statement", "account_month_grid", "budget_long", "budget_with_accounts",
         "budget_vs_actual", "ledger_unmapped_postings", "chart_key_conflicts", "income_by_party",
         "income_statement_for_entities", "top_vendors_by_spend", "approx_distinct_parties_by_month",
-        "budget_vs_dense_actual", "ledger_statement_tieout"]),
+        "budget_vs_dense_actual", "ledger_statement_tieout", "income_statement_comparisons"]),
     **_collect(sales, [
         "deal_line_category", "opportunity_lines", "bookings_by_category_fy", "allocation_balance_check",
         "latest_account_case", "deal_value_by_stage", "win_rate_by_owner", "deal_line_integrity",
@@ -38,7 +38,7 @@ JOBS: dict[str, Job] = {
     **_collect(scorecard, [
         "bookings_actuals", "arr_actuals", "arr_targets", "scorecard", "arr_rollforward_check",
         "quarterly_kpi_attainment", "scorecard_benchmark", "metric_feed_versions"]),
-    **_collect(customers, ["customer_overview"]),
+    **_collect(customers, ["customer_overview", "services_backlog"]),
     **_collect(ingest, ["load_ledger_exports", "ledger_upsert", "load_time_entries"]),
     **_collect(publish, [
         "publish_star_schema", "refresh_income_statement", "export_reports_csv", "csv_round_trip", "preview_rows", "customer_health_snapshots",

@@ -1,14 +1,16 @@
-"""Customer reports that bring several areas together: account overview and aged receivables."""
+"""Customer reports that bring several areas together: account overview, services backlog and aged receivables."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import date_lit
+from tallyframe.functions.columns import date_lit, month_end
 from tallyframe.operators.joins import collapse_min
+from tallyframe.operators.periods import closed_month_end, month_ends_between
+from tallyframe.plans.ledger import DEFAULT_AS_OF
 from tallyframe.plans.projects import customer_risk, staged_table
 from tallyframe.plans.sales import latest_account_case
 from tallyframe.sources.tables import load
@@ -72,3 +74,34 @@ def receivables_aging(invoices: DataFrame, receipts: DataFrame, customers: DataF
 def run_customer_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_overview(load(spark, tables_dir, "accounts"), load(spark, tables_dir, "deals"),
                              staged_table(spark, tables_dir))
+
+
+def services_backlog(deals: DataFrame, stg: DataFrame, accounts: DataFrame, as_of: dt.date) -> DataFrame:
+    """Service hours sold but not yet delivered, per customer and month end, from its first month to the last closed one.
+
+    Won deals and staged timesheet rows are summed per customer and month first; months without either come from
+    a bounded sequence, and the running totals hold one row a month.
+    """
+    hours, closed = "decimal(28,6)", date_lit(as_of.replace(day=1))
+
+    def monthly(df: DataFrame, customer: str, day: str, **sums: Column) -> DataFrame:
+        rows = df.where(F.col(customer).isNotNull() & (F.col(day) < closed))
+        return rows.select(F.col(customer).alias("customer_id"), month_end(day).alias("month"), *[F.coalesce(c, F.lit(0)).cast(hours).alias(n) for n, c in sums.items()])
+
+    sold = monthly(deals.where(F.col("stage") == "Closed Won"), "account_id", "close_date", sold_hours=F.col("service_hours"), delivered_hours=F.lit(0))
+    delivered = monthly(stg, "customer_id", "created_on", sold_hours=F.lit(0), delivered_hours=F.col("duration_value"))
+    names = ["sold_hours", "delivered_hours"]
+    sums = sold.unionByName(delivered).groupBy("customer_id", "month").agg(*[F.sum(n).cast(hours).alias(n) for n in names])
+    per_customer = sums.groupBy("customer_id").agg(
+        F.min("month").alias("_first"), F.map_from_entries(F.collect_list(F.struct("month", F.struct(*names)))).alias("_by"))
+    months = per_customer.select("customer_id", "_by", F.explode(month_ends_between(F.col("_first"), F.lit(closed_month_end(as_of)))).alias("month"))
+    zero, so_far = F.lit(0).cast(hours), Window.partitionBy("customer_id").orderBy("month")
+    dense = months.select("customer_id", "month", *[F.coalesce(F.element_at("_by", F.col("month"))[n], zero).alias(n) for n in names])
+    totals = dense.select("*", F.sum("sold_hours").over(so_far).cast(hours).alias("sold_to_date"), F.sum("delivered_hours").over(so_far).cast(hours).alias("delivered_to_date"))
+    return totals.join(accounts.select(F.col("account_id").alias("customer_id"), "account_name"), "customer_id", "left").select(
+        "customer_id", "account_name", "month", *names, "sold_to_date", "delivered_to_date",
+        (F.col("sold_to_date") - F.col("delivered_to_date")).cast("decimal(29,6)").alias("backlog"))
+
+
+def run_services_backlog(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return services_backlog(load(spark, tables_dir, "deals"), staged_table(spark, tables_dir), load(spark, tables_dir, "accounts"), as_of)

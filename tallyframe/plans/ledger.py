@@ -255,17 +255,13 @@ def usual_department_paths(ledger: DataFrame) -> DataFrame:
         F.min_by("department_path", F.struct(-F.col("_n"), "department_path")).alias("department_path"))
 
 
-def budget_vs_dense_actual(budget: DataFrame, ledger: DataFrame, chart: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
-                           start: dt.date = DENSE_START, first: dt.date = BUDGET_FY_FIRST,
-                           last: dt.date = BUDGET_FY_LAST) -> DataFrame:
-    """Budget against the dense income statement for every tuple of either, on each month end of the budget year.
+def planned_and_booked(budget: DataFrame, ledger: DataFrame, chart: DataFrame, as_of: dt.date) -> DataFrame:
+    """Budget lines and monthly ledger amounts in one shape: the nine dimensions, month, and ``budget`` or ``actual``.
 
     Budget lines are put in the shape of postings, so one set of rules maps,
     groups and signs both sides.  A budget line knows its department but not
-    the path above it, which comes from the department's postings.  Both sides
-    are summed per tuple and month before they meet; the year's months then
-    come from a bounded sequence, as in the dense statement.  ``actual`` is
-    NULL in months that the dense statement does not reach.
+    the path above it, which comes from the department's postings.  ``actual``
+    is what the dense statement carries.
     """
     lines = budget_long(budget).join(usual_department_paths(ledger), "department", "left").select(
         fiscal_year("month").alias("book_year"), F.col("month").alias("posting_date"), "subsidiary",
@@ -276,7 +272,19 @@ def budget_vs_dense_actual(budget: DataFrame, ledger: DataFrame, chart: DataFram
     booked = monthly_signed_amounts(ledger, chart, as_of).select(
         *DIMENSIONS, "month", F.lit(None).cast("decimal(18,2)").alias("budget"),
         F.when(has_dense_amounts(), F.col("amount")).cast("decimal(28,2)").alias("actual"))
-    monthly = planned.unionByName(booked).groupBy(*DIMENSIONS, "month").agg(
+    return planned.unionByName(booked)
+
+
+def budget_vs_dense_actual(budget: DataFrame, ledger: DataFrame, chart: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
+                           start: dt.date = DENSE_START, first: dt.date = BUDGET_FY_FIRST,
+                           last: dt.date = BUDGET_FY_LAST) -> DataFrame:
+    """Budget against the dense income statement for every tuple of either, on each month end of the budget year.
+
+    Both sides are summed per tuple and month before they meet; the year's
+    months then come from a bounded sequence, as in the dense statement.
+    ``actual`` is NULL in months that the dense statement does not reach.
+    """
+    monthly = planned_and_booked(budget, ledger, chart, as_of).groupBy(*DIMENSIONS, "month").agg(
         F.struct(F.sum("budget").cast("decimal(28,2)").alias("budget"),
                  F.sum("actual").cast("decimal(28,2)").alias("actual")).alias("sums"))
     nothing = F.lit(None).cast("struct<budget:decimal(28,2),actual:decimal(28,2)>")
@@ -291,6 +299,42 @@ def budget_vs_dense_actual(budget: DataFrame, ledger: DataFrame, chart: DataFram
                       ).orderBy(F.col("month").desc(), "account_number")
 
 
+COMPARED_DIMENSIONS = ["entity", "account_group", "account_department", "account_number"]
+
+
+def income_statement_comparisons(budget: DataFrame, ledger: DataFrame, chart: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
+                                 start: dt.date = DENSE_START, first: dt.date = BUDGET_FY_FIRST, last: dt.date = BUDGET_FY_LAST) -> DataFrame:
+    """The dense statement at four dimensions, each month beside its budget, earlier months and their average, a row for each.
+
+    A tuple's months are gathered in one map, bounded by the calendar, from which every comparison is looked up;
+    nothing is joined or sorted.  A comparison with a month before ``start`` is NULL, and so is the budget outside
+    its year.
+    """
+    money, zero = "decimal(28,2)", F.lit(0).cast("decimal(28,2)")
+    monthly = planned_and_booked(budget, ledger, chart, as_of).groupBy(*COMPARED_DIMENSIONS, "month").agg(
+        F.sum("budget").cast(money).alias("budget"), F.sum("actual").cast(money).alias("actual"))
+    tuples = monthly.groupBy(*COMPARED_DIMENSIONS).agg(
+        F.map_from_entries(F.collect_list(F.struct("month", F.struct("budget", "actual")))).alias("_by"))
+    dense = tuples.select("*", F.explode(month_ends_between(start, closed_month_end(as_of))).alias("month"))
+
+    def earlier(months: int) -> Column:
+        then = F.last_day(F.add_months("month", -months))
+        return F.when(then >= month_end_of(start), F.coalesce(F.element_at("_by", then)["actual"], zero))
+
+    before = [earlier(n) for n in (1, 2, 3)]
+    known = sum((b.isNotNull().cast("int") for b in before[1:]), before[0].isNotNull().cast("int"))
+    total = sum((F.coalesce(b, zero) for b in before[1:]), F.coalesce(before[0], zero)).cast("decimal(30,2)")
+    in_year = F.col("month").between(month_end_of(first), month_end_of(last))
+    compared = {
+        "Budget": F.when(in_year, F.coalesce(F.element_at("_by", F.col("month"))["budget"], zero)), "Monthly": before[0],
+        "Quarterly": before[2], "Annual": earlier(12), "Trailing 3-Month Average": F.round(F.try_divide(total, F.nullif(known, F.lit(0))), 6)}
+    rows = dense.select("month", *COMPARED_DIMENSIONS, F.coalesce(F.element_at("_by", F.col("month"))["actual"], zero).cast(money).alias("amount"),
+                        F.inline(F.array(*[F.struct(F.lit(n).alias("compare_to"), c.cast("decimal(34,6)").alias("compared")) for n, c in compared.items()])))
+    variance = (F.col("amount") - F.col("compared")).cast("decimal(35,6)")
+    return rows.select("month", *COMPARED_DIMENSIONS, "compare_to", "amount", "compared", variance.alias("variance"),
+                       safe_div(variance, F.col("compared")).alias("variance_pct"))
+
+
 def ledger_statement_tieout(ledger: DataFrame, chart: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
                             start: dt.date = DENSE_START) -> DataFrame:
     """Where ledger amounts drop out of the income statements or count twice, per book year and account type.
@@ -439,6 +483,10 @@ def run_budget_vs_dense_actual(spark: SparkSession, tables_dir: str, as_of: dt.d
     return budget_vs_dense_actual(load(spark, tables_dir, "budget_plan"), *_ledger_and_chart(spark, tables_dir), as_of)
 
 
+def run_income_statement_comparisons(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return income_statement_comparisons(load(spark, tables_dir, "budget_plan"), *_ledger_and_chart(spark, tables_dir), as_of)
+
+
 def run_ledger_statement_tieout(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return ledger_statement_tieout(*_ledger_and_chart(spark, tables_dir), as_of)
 

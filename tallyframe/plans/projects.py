@@ -36,7 +36,8 @@ from tallyframe.operators.joins import collapse_min, latest_per_key
 from tallyframe.operators.ranking import rank_desc
 from tallyframe.operators.reshape import build_dimension
 from tallyframe.session import checkpointed, stage_path
-from tallyframe.sources.tables import load
+from tallyframe.sources.files import version
+from tallyframe.sources.tables import load, table_path
 
 MONEY_RATE = "decimal(38,8)"
 # People's regions have a missing label of their own.
@@ -197,7 +198,8 @@ def _digest(text: str) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:12]
 
 
-_STAGED: dict[tuple[str, str], str] = {}
+_STAGED: dict[tuple[str, str, str], str] = {}
+PROJECT_TABLES = ["time_entries", "work_items", "staff", "accounts", "fx_rates"]
 
 
 def staged_table(spark: SparkSession, tables_dir: str, refresh: bool = False) -> DataFrame:
@@ -207,10 +209,10 @@ def staged_table(spark: SparkSession, tables_dir: str, refresh: bool = False) ->
     job starts from a Parquet scan (with column pruning) instead of
     recomputing it, and a lost executor only costs re-reading files.  Within
     one application the written table is reused by every later job on the same
-    input folder; pass ``refresh=True`` after the inputs change.  Every build has
-    a folder of its own, so frames over an earlier one stay readable.
+    input folder until a table in it changes, or with ``refresh=True``.  Every build
+    has a folder of its own, so frames over an earlier one stay readable.
     """
-    key = (spark.sparkContext.applicationId, tables_dir)
+    key = (spark.sparkContext.applicationId, tables_dir, version(spark, [table_path(tables_dir, t) for t in PROJECT_TABLES]))
     path = _STAGED.get(key)
     if path is None or refresh:
         path = stage_path(spark, "stage_timesheets", f"{_digest(tables_dir)}-{uuid.uuid4().hex}")
@@ -220,7 +222,7 @@ def staged_table(spark: SparkSession, tables_dir: str, refresh: bool = False) ->
 
 
 def _project_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ...]:
-    return tuple(load(spark, tables_dir, t) for t in ["time_entries", "work_items", "staff", "accounts", "fx_rates"])
+    return tuple(load(spark, tables_dir, t) for t in PROJECT_TABLES)
 
 
 # --------------------------------------------------------------------------- dimensions and facts

@@ -59,3 +59,18 @@ def test_mirrored_columns_match_sets(spark, small_dir):
     got = {((r.table_a, r.column_a), (r.table_b, r.column_b)): (r.distinct_a, r.distinct_b, r.shared)
            for r in quality.mirrored_columns(tables).collect()}
     assert got == expected
+
+
+def test_backlog_runs_from_the_first_month_to_the_last_closed_one(spark):
+    """Customer 7 buys 100 hours in January and uses 30 in March; customer 8 isn't an account and only uses hours."""
+    day, when = dt.date, dt.datetime
+    deals = spark.createDataFrame(
+        [(7, "Closed Won", day(2025, 1, 9), 60.0), (7, "Closed Won", day(2025, 1, 31), 40.0), (7, "Closed Won", day(2025, 2, 1), None), (7, "Closed Lost", day(2024, 1, 1), 9.0),
+         (7, "Closed Won", day(2025, 4, 1), 9.0), (7, "Closed Won", None, 9.0), (None, "Closed Won", day(2025, 1, 9), 9.0)],
+        "account_id long, stage string, close_date date, service_hours double")
+    staged = spark.createDataFrame([(7, when(2025, 3, 31, 23, 59), 30.0), (8, when(2025, 3, 1), 5.0), (None, when(2025, 3, 1), 5.0), (7, when(2025, 4, 1), 5.0)],
+                                   "customer_id long, created_on timestamp_ntz, duration_value double")
+    accounts = spark.createDataFrame([(7, "Seven")], "account_id long, account_name string")
+    rows = customers.services_backlog(deals, staged, accounts, day(2025, 4, 20)).orderBy("customer_id", "month").collect()
+    assert [(r.customer_id, r.account_name, r.month.month, r.sold_hours, r.delivered_hours, r.backlog) for r in rows] == [
+        (7, "Seven", 1, 100, 0, 100), (7, "Seven", 2, 0, 0, 100), (7, "Seven", 3, 0, 30, 70), (8, None, 3, 0, 5, -5)]

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.plans import ledger, sql_statement
 from tallyframe.sources.tables import ACCOUNT_MAP, LEDGER_ENTRIES
@@ -99,3 +100,30 @@ def test_tie_out_of_ledger_and_statements(spark, small_ledger):
     assert (fees.repeated_amount, fees.statement_amount, fees.lost_amount, fees.dense_amount) == (230, 460, 400, 60)
     assert fees.statement_amount == ledger.income_statement(postings, chart, as_of).where(
         "account_group = 'Revenue'").agg({"amount": "sum"}).first()[0]
+
+
+def test_comparisons_match_lookups_in_the_dense_statement(spark, small_dir):
+    """Each comparison looked up month by month in the two reports that it combines."""
+    keys = ledger.COMPARED_DIMENSIONS
+    amounts, budgets, tuples = {}, {}, set()
+    for r in ledger.run_dense_income_statement(spark, small_dir).groupBy("month", *keys).agg(F.sum("amount").alias("v")).collect():
+        amounts[r[:5]] = r.v
+    for r in ledger.run_budget_vs_dense_actual(spark, small_dir).groupBy("month", *keys).agg(F.sum("budget").alias("v")).collect():
+        budgets[r[:5]] = r.v
+        tuples.add(r[1:5])
+    months = sorted({m for m, *_ in amounts})
+    rows = ledger.run_income_statement_comparisons(spark, small_dir).collect()
+    assert len(rows) == 5 * len(months) * len(tuples)
+
+    def back(r, n):
+        at = months.index(r.month) - n
+        return None if at < 0 else amounts.get((months[at], *r[1:5]), 0)
+
+    for r in rows:
+        before = [v for v in (back(r, n) for n in (1, 2, 3)) if v is not None]
+        expected = {"Monthly": back(r, 1), "Quarterly": back(r, 3), "Annual": back(r, 12), "Budget": budgets.get((r.month, *r[1:5])),
+                    "Trailing 3-Month Average": Decimal(sum(before)) / len(before) if before else None}[r.compare_to]
+        assert r.amount == back(r, 0) and (r.compared is None) == (expected is None), r
+        if expected is not None:
+            assert abs(r.compared - expected) <= Decimal("0.000001") and r.variance == r.amount - r.compared
+            assert r.variance_pct == (pytest.approx(float(r.variance) / float(r.compared)) if r.compared else None)

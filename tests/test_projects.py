@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+
 import pytest
 
 from tallyframe.plans import projects, sql_statement
@@ -66,3 +69,14 @@ def test_hours_quantiles_are_within_one_percent_of_exact_ranks(spark, sf_dir):
             lo = sum(1 for v in vals if v < est) + 1
             hi = sum(1 for v in vals if v <= est)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n, (pid, q)
+
+
+def test_a_changed_table_gives_a_new_stage(spark, small_dir, scratch_dir):
+    for name in projects.PROJECT_TABLES:
+        shutil.copyfile(f"{small_dir}/{name}.parquet", f"{scratch_dir}/{name}.parquet")
+    before = projects.staged_table(spark, scratch_dir)
+    assert projects.staged_table(spark, scratch_dir).inputFiles() == before.inputFiles()
+    spark.read.parquet(f"{small_dir}/time_entries.parquet").limit(0).write.parquet(f"{scratch_dir}/none")
+    part = next(f for f in os.listdir(f"{scratch_dir}/none") if f.endswith(".parquet"))
+    shutil.copyfile(f"{scratch_dir}/none/{part}", f"{scratch_dir}/time_entries.parquet")
+    assert projects.staged_table(spark, scratch_dir).count() == 0 < before.count()
