@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -41,9 +42,10 @@ class PieceTokens(dict):
         model = ModelProto()
         with open(model_file, "rb") as file:
             model.ParseFromString(file.read())
-        self.pieces = [p.piece for p in model.pieces]
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == p.BYTE}
-        self.of_byte = {i: b for b, i in self.bytes.items()}
+        self.spelling = [p.piece.replace(SPACE, " ").encode() for p in model.pieces]
+        for byte, i in self.bytes.items():
+            self.spelling[i] = bytes([byte])
         self.unknown = next(i for i, p in enumerate(model.pieces) if p.type == p.UNKNOWN)
         self.automaton, least = ahocorasick.Automaton(), 0.0
         for i, p in enumerate(model.pieces):
@@ -52,22 +54,20 @@ class PieceTokens(dict):
                 self.automaton.add_word(p.piece, (len(p.piece), i, score))
                 least = min(least, score)
         self.automaton.make_automaton()
+        self.characters = {word for word in self.automaton if len(word) == 1}
         self.penalty = least - 10  # of a character that is no piece
 
     def __missing__(self, unit: str) -> tuple[int, ...]:
         best, back = [0.0] + [float("-inf")] * len(unit), [(0, -1)] * (len(unit) + 1)
-        matches = chain(self.automaton.iter(unit), [(len(unit), None)])
-        end, match = next(matches)
-        for at in range(1, len(unit) + 1):
-            single = False
-            while end == at - 1:
-                length, piece, score = match
-                single |= length == 1
-                if best[at - length] + score > best[at]:
-                    best[at], back[at] = best[at - length] + score, (at - length, piece)
-                end, match = next(matches)
-            if not single and best[at - 1] + self.penalty > best[at]:
-                best[at], back[at] = best[at - 1] + self.penalty, (at - 1, -1)
+        matches = self.automaton.iter(unit)
+        if not self.characters.issuperset(unit):
+            alone = ((i, (1, -1, self.penalty)) for i, c in enumerate(unit) if c not in self.characters)
+            matches = sorted(chain(matches, alone), key=itemgetter(0))
+        for last, (length, piece, score) in matches:
+            end = last + 1
+            score += best[end - length]
+            if score > best[end]:
+                best[end], back[end] = score, (end - length, piece)
         ids, at = [], len(unit)
         while at:
             start, piece = back[at]
@@ -95,16 +95,7 @@ class PieceTokens(dict):
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``encode`` was given."""
-        parts, spelt = [], bytearray()
-        for i in ids:
-            if i in self.of_byte:
-                spelt.append(self.of_byte[i])
-                continue
-            if spelt:
-                parts.append(spelt.decode(errors="replace"))
-                spelt.clear()
-            parts.append(self.pieces[i].replace(SPACE, " "))
-        return "".join([*parts, spelt.decode(errors="replace")])[1:]
+        return b"".join(map(self.spelling.__getitem__, ids)).decode(errors="replace")[1:]
 
 
 @lru_cache(1)
