@@ -38,7 +38,7 @@ JOBS: dict[str, Job] = {
     **_collect(scorecard, [
         "bookings_actuals", "arr_actuals", "arr_targets", "scorecard", "arr_rollforward_check",
         "quarterly_kpi_attainment", "scorecard_benchmark", "metric_feed_versions"]),
-    **_collect(customers, ["customer_overview", "services_backlog"]),
+    **_collect(customers, ["customer_overview", "services_backlog", "organisation_profitability", "cross_sell_candidates"]),
     **_collect(ingest, ["load_ledger_exports", "ledger_upsert", "load_time_entries"]),
     **_collect(publish, [
         "publish_star_schema", "refresh_income_statement", "export_reports_csv", "csv_round_trip", "preview_rows", "customer_health_snapshots",
@@ -46,5 +46,5 @@ JOBS: dict[str, Job] = {
     **_collect(quality, ["column_profile", "duplicate_rows_report", "mirrored_columns"]),
     **_collect(streams, ["time_entries_stream_dedup", "ledger_stream_monthly_totals", "deal_stream_won_bookings",
                          "application_stream_stage_counts"]),
-    **_collect(models, ["deal_win_model", "account_churn_model", "revenue_forecast", "time_entry_anomalies"]),
+    **_collect(models, ["deal_win_model", "bookings_forecast", "chart_mapping_suggestions", "account_churn_model", "revenue_forecast", "time_entry_anomalies"]),
 }

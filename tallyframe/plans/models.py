@@ -1,4 +1,4 @@
-"""Predictive and review jobs: deal win chances, account churn, revenue forecast and timesheet anomalies.
+"""Predictive and review jobs: deal win chances, bookings and revenue forecasts, account churn, chart mappings, timesheet anomalies.
 
 Models are Spark ML pipelines (distributed fitting through aggregated
 gradients), and the forecast and anomaly rules are plain grouped aggregates
@@ -16,10 +16,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import month_index
+from tallyframe.functions.columns import NO_DEPARTMENT, account_number_of, month_index
 from tallyframe.plans import ledger
 from tallyframe.plans.projects import distinct_entries
 from tallyframe.plans.sales import eligible_cases
+from tallyframe.session import checkpointed
 from tallyframe.sources.tables import load
 
 
@@ -53,10 +54,10 @@ DEAL_NUMBERS = ["term", "beds_n", "amount", "arr", "revenue", "software", "servi
                 "days_open"]
 
 
-def deal_features(deals: DataFrame) -> DataFrame:
-    """Model inputs of a deal; stage and lost reason are never used."""
+def deal_features(deals: DataFrame, *also: Column) -> DataFrame:
+    """Model inputs of a deal, beside the columns ``also``; stage and lost reason are never used."""
     return deals.select(
-        "deal_id", "stage",
+        "deal_id", "stage", *also,
         *[F.coalesce(F.col(c), F.lit("(none)")).alias(c) for c in DEAL_CATEGORIES],
         F.coalesce("subscription_term", F.lit(0)).cast("double").alias("term"),
         F.log1p(F.greatest(F.coalesce("beds", F.lit(0)), F.lit(0)).cast("double")).alias("beds_n"),
@@ -86,6 +87,95 @@ def deal_win_model(deals: DataFrame) -> DataFrame:
     return scored.select("deal_id", probability_of_one(scored, "win_probability"))
 
 
+def bookings_forecast(deals: DataFrame) -> DataFrame:
+    """Won bookings and what open deals are likely to add, per close month and currency.
+
+    Each open deal counts with its chance of being won, learned from the closed deals (an even chance while none is closed).
+    """
+    known = labelled_deals(deals)
+    month, amount = F.trunc("close_date", "month").alias("month"), F.coalesce("total_amount", F.lit(0))
+    rows = deal_features(deals.where(~F.coalesce(F.col("stage") == "Closed Lost", F.lit(False))), month,
+                         F.col("currency").alias("in_currency"), amount.alias("value"))
+    won = F.coalesce(F.col("stage") == "Closed Won", F.lit(False))
+    if known.isEmpty():
+        scored = rows.withColumn("chance", F.lit(0.5))
+    else:
+        scored = fit_deal_model(known).transform(rows)
+        scored = scored.select("*", probability_of_one(scored, "chance"))
+
+    def total(c: Column, kept: Column) -> Column:
+        return F.sum(F.when(kept, c).otherwise(F.lit(0)))
+
+    money, chance = "decimal(28,2)", F.col("chance")
+    sums = scored.groupBy("month", F.col("in_currency").alias("currency")).agg(
+        total(F.col("value"), won).cast(money).alias("won_amount"), F.count_if(~won).alias("open_deals"),
+        total(F.col("value"), ~won).cast(money).alias("open_amount"), total(chance, ~won).alias("expected_deals"),
+        total(chance * F.col("value").cast("double"), ~won).alias("expected_amount"))
+    return sums.withColumn("forecast", F.col("won_amount").cast("double") + F.col("expected_amount"))
+
+
+# --------------------------------------------------------------------------- chart mapping suggestions
+
+CHART_KEY = ["number", "department", "type"]
+
+
+def likely_value(keys: DataFrame, chart: DataFrame, column: str) -> DataFrame:
+    """``keys`` with the likeliest value of a chart column and its probability, by naive Bayes.
+
+    Some account numbers have one value everywhere, others follow the department, so the shares of each value among
+    the chart rows of the number and among those of the department are multiplied.  Rows are gathered as counts by
+    value, of which a chart has a few dozen.  Spellings that differ in case count as one value.  Keys that share
+    neither number nor type with the chart get NULL and 0.
+    """
+    # Keys of a map can't be NULL, so a value is written behind a mark and a missing one as empty text.
+    rows = chart.select(*CHART_KEY, F.coalesce(F.concat(F.lit("="), F.lower(column)), F.lit("")).alias("value"), column).distinct()
+    found = keys
+    for name, by in {"of_number": ["number"], "of_department": ["department", "type"], "of_type": ["type"]}.items():
+        counts = rows.groupBy(*by, "value").agg(F.count(F.lit(1)).alias("n"))
+        found = found.join(counts.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("value", "n"))).alias(name)), by, "left")
+
+    def share(counts: str, value: Column, weight: float, expected: Column) -> Column:
+        seen = F.coalesce(F.try_element_at(counts, value), F.lit(0))
+        rows_seen = F.coalesce(F.aggregate(F.map_values(counts), F.lit(0).cast("long"), lambda a, b: a + b), F.lit(0))
+        return (seen + weight * expected) / (rows_seen + weight)
+
+    def score(value: Column) -> Column:
+        usual = share("of_type", value, 0.1, 1 / F.size("values"))
+        return share("of_number", value, 0.1, usual) * share("of_department", value, 0.5, usual) / usual
+
+    none = F.array().cast("array<string>")
+    values = F.array_union(F.coalesce(F.map_keys("of_number"), none), F.coalesce(F.map_keys("of_type"), none))
+    scored = found.withColumn("values", values).withColumn("scores", F.transform("values", lambda v: F.struct(score(v).alias("score"), v.alias("value"))))
+    best = scored.select(*CHART_KEY, F.array_max("scores").alias("best"), F.aggregate("scores", F.lit(0.0), lambda a, s: a + s["score"]).alias("sum"))
+    spelt = rows.groupBy("value").agg(F.min(column).alias(column))
+    return best.select("*", F.col("best.value").alias("value")).join(spelt, "value", "left").select(
+        *CHART_KEY, column, F.coalesce(F.try_divide("best.score", "sum"), F.lit(0.0)).alias(f"{column}_chance"))
+
+
+def chart_mapping_suggestions(entries: DataFrame, chart: DataFrame) -> DataFrame:
+    """A functional line and rollup for every group of postings that the chart of accounts doesn't cover.
+
+    Where only spaces around the account text or its case keep it from matching, the matching chart row is suggested with
+    confidence 1; elsewhere the likeliest values are, with the probability of the line.
+    """
+    keyed = [F.lower(F.trim("account_number")).alias("number"), "department", F.col("acct_type").alias("type")]
+    known = chart.select(*keyed, "functional_line", "account_rollup")
+    groups = checkpointed(ledger.ledger_unmapped_postings(entries, chart).select(
+        "account", F.col("department").alias("posted_department"), "account_type", "entries", "amount",
+        F.coalesce(F.lower(account_number_of(F.trim("account"))), F.lit("")).alias("number"),
+        F.coalesce("department", F.lit(NO_DEPARTMENT)).alias("department"), F.coalesce("account_type", F.lit("")).alias("type")))
+    exact = known.groupBy(*CHART_KEY).agg(F.min(F.struct("functional_line", "account_rollup")).alias("row"))
+    keys = groups.select(*CHART_KEY).distinct()
+    found = groups.join(exact, CHART_KEY, "left")
+    for column in ["functional_line", "account_rollup"]:
+        found = found.join(likely_value(keys, known, column), CHART_KEY, "left")
+    matches = F.col("row").isNotNull()
+    return found.select(
+        "account", F.col("posted_department").alias("department"), "account_type", "entries", "amount",
+        *[F.when(matches, F.col(f"row.{c}")).otherwise(F.col(c)).alias(c) for c in ["functional_line", "account_rollup"]],
+        F.when(matches, 1.0).otherwise(F.col("functional_line_chance")).alias("confidence"))
+
+
 # --------------------------------------------------------------------------- account churn model
 
 CHURN_CATEGORIES = ["tier_id", "region_id", "status_id"]
@@ -228,6 +318,14 @@ def run_deal_win_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deal_win_model(load(spark, tables_dir, "deals"))
 
 
+def run_bookings_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bookings_forecast(load(spark, tables_dir, "deals"))
+
+
+def run_chart_mapping_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return chart_mapping_suggestions(load(spark, tables_dir, "ledger_entries"), load(spark, tables_dir, "account_map"))
+
+
 def run_account_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return account_churn_model(load(spark, tables_dir, "accounts"), load(spark, tables_dir, "deals"),
                                load(spark, tables_dir, "time_entries"), load(spark, tables_dir, "work_items"))

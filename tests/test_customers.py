@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tallyframe.plans import customers, projects, quality
+from decimal import Decimal
+
+from tests.compare import assert_same_rows
+from tallyframe.plans import customers, ledger, projects, quality, sql_statement
 
 
 def test_aged_receivables(spark):
@@ -74,3 +77,44 @@ def test_backlog_runs_from_the_first_month_to_the_last_closed_one(spark):
     rows = customers.services_backlog(deals, staged, accounts, day(2025, 4, 20)).orderBy("customer_id", "month").collect()
     assert [(r.customer_id, r.account_name, r.month.month, r.sold_hours, r.delivered_hours, r.backlog) for r in rows] == [
         (7, "Seven", 1, 100, 0, 100), (7, "Seven", 2, 0, 0, 100), (7, "Seven", 3, 0, 30, 70), (8, None, 3, 0, 5, -5)]
+
+
+def test_organisations_gather_parties_deals_and_services(spark):
+    """Accounts 1 and 2 share a short name; a party goes to account 4 by its name, not to 3 by its short name."""
+    day, when, money = dt.date, dt.datetime, Decimal
+    accounts = spark.createDataFrame([(1, "North  House", "NH"), (2, "North Annex", "nh "), (3, "NH East", "North House x"), (4, "North House X", None)],
+                                     "account_id long, account_name string, short_name string")
+    chart = spark.createDataFrame([("4000", "Fees", "Sales", "Income", "Event Revenue", "R"), ("6000", "Pay", "Sales", "Expense", "Sales expense", "P")],
+                                  "account_number string, account_name string, department string, acct_type string, functional_line string, account_rollup string")
+    posted = [("4000 Fees", "Income", "CUST00001 north house", 100), ("4000 Fees", "Income", "NORTH HOUSE X", 7), ("4000 Fees", "Income", "nh", 20), ("4000 Fees", "Income", None, 3),
+              ("4000 Fees", "Income", "Unknown", 4), ("6000 Pay", "Expense", "nh", 50)]
+    entries = spark.createDataFrame(
+        [(2025, day(2024, 9, 1), account, kind, "Sales", party, money(amount), "E", None) for account, kind, party, amount in posted],
+        "book_year int, posting_date date, account string, account_type string, department string, party_name string, amount decimal(18,2), subsidiary string, department_path string")
+    deals = spark.createDataFrame([(2, "Closed Won", day(2024, 7, 1), money(10)), (2, "Closed Won", None, money(10)), (1, "Closed Lost", day(2024, 7, 1), money(10)),
+                                   (9, "Closed Won", day(2024, 6, 30), None), (1, "Closed Won", day(2025, 3, 1), money(10))],
+                                  "account_id long, stage string, close_date date, total_amount decimal(18,2)")
+    staged = spark.createDataFrame([(1, when(2025, 2, 28, 23), money("1.5"), money("0.00000001")), (1, when(2025, 3, 1), money(1), money(1))],
+                                   "customer_id long, created_on timestamp_ntz, duration_value decimal(18,6), cost_value decimal(38,8)")
+    rows = customers.organisation_profitability(entries, chart, accounts, deals, staged, day(2025, 3, 31)).collect()
+    assert {(r.cluster_id, r.fiscal_year): tuple(r)[2:] for r in rows} == {
+        (1, 2025): (120, 10, money("1.5"), money("0.00000001"), money("119.99999999")), (4, 2025): (7, 0, 0, 0, 7), (None, 2025): (7, 0, 0, 0, 7), (None, 2024): (0, 0, 0, 0, 0)}
+
+
+def test_organisation_revenue_adds_up_to_the_ledger(spark, sf_dir):
+    years = {r[0]: r[1] for r in customers.run_organisation_profitability(spark, sf_dir).groupBy("fiscal_year").agg({"revenue": "sum"}).collect()}
+    parties = ledger.run_income_by_party(spark, sf_dir).where("account_group = 'Revenue'").groupBy("fiscal_year").agg({"amount": "sum"}).collect()
+    assert parties and all(years[int(r[0][2:])] == r[1] for r in parties)
+
+
+def test_products_to_offer_match_sql(spark, sf_dir):
+    assert_same_rows(customers.run_cross_sell_candidates(spark, sf_dir), sql_statement("cross_sell_candidates"), sf_dir)
+
+
+def test_products_to_offer_on_three_customers(spark):
+    """Customers 1 and 2 own A and B, 2 also C; customer 3 owns A and is offered B before C.  Deleted lines and test accounts don't count."""
+    accounts = spark.createDataFrame([(1, "false"), (2, "false"), (3, "false"), (4, "true"), (5, None)], "account_id long, is_test string")
+    deals = spark.createDataFrame([(i, i, "Closed Won") for i in range(1, 6)] + [(6, 3, "Closed Lost"), (7, None, "Closed Won")], "deal_id long, account_id long, stage string")
+    lines = [(1, "A", None), (1, "B", "no"), (2, "A", None), (2, "A", None), (2, "B", None), (2, "C", None), (3, "A", None), (3, "B", " Yes"), (4, "D", None), (5, "D", None), (6, "B", None), (7, "A", None)]
+    found = customers.cross_sell_candidates(accounts, deals, spark.createDataFrame(lines, "deal_id long, product_name string, deleted string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, "C", 0.5, "B", 1, 1), (3, "B", 2 / 3, "A", 2, 1), (3, "C", 1 / 3, "A", 1, 2)]
