@@ -19,19 +19,28 @@ from tallyframe.session import checkpointed
 from tallyframe.sources.tables import load
 
 HIGHEST = 5
-CANDIDATES, QUERIES = 8192, 2048
+# Candidates and queries of a block.  Scoring a block takes far longer than sending it, as its queries are many;
+# few of them are scored at once, which bounds the memory of a task.
+CANDIDATES, QUERIES, AT_ONCE = 8192, 32768, 512
 
 
-def highest(queries: np.ndarray, rows: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def sorted_lists(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each component the place of every row in its list, and the list itself, highest first."""
+    order = np.argsort(-rows, axis=0, kind="stable")
+    place = np.empty(rows.shape, "int32")
+    np.put_along_axis(place, order, np.arange(len(rows), dtype="int32")[:, None], axis=0)
+    return place, np.take_along_axis(rows, order, axis=0)
+
+
+def highest(queries: np.ndarray, rows: np.ndarray, place: np.ndarray, lists: np.ndarray, own: np.ndarray,
+            k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query, row and score of all pairs that can be among the ``k`` highest of a query, ties included.
 
-    ``own`` marks the pairs that take no part.  Queries and rows are integers.
+    ``place`` and ``lists`` are the rows' sorted lists, ``own`` marks the pairs that take no part.  Queries and rows are integers.
     """
     n, width = rows.shape
     exact = float(np.abs(queries).max(initial=0)) * float(np.abs(rows).max(initial=0)) * width < 2 ** 24
-    q, x = (a.astype("float32" if exact else "float64") for a in (queries, rows))
-    place = np.argsort(np.argsort(-rows, axis=0, kind="stable"), axis=0, kind="stable")
-    lists = -np.sort(-x, axis=0)
+    q, x, lists = (a.astype("float32" if exact else "float64") for a in (queries, rows, lists))
     up, down = np.maximum(q, 0), np.minimum(q, 0)
     open_ = ~own
     for depth in sorted({-(-n * part // 8) for part in (4, 6, 7)}):
@@ -55,12 +64,17 @@ def block_highest(k: int, queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataF
     if queries.empty or rows.empty:
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
     q_id, r_id = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
-    a, b, score = highest(np.stack(queries["vector"]), np.stack(rows["vector"]), q_id[:, None] == r_id[None], k)
-    order = np.lexsort((r_id[b], -score, a))
-    a, b, score = a[order], b[order], score[order]
-    first = np.searchsorted(a, a)
-    kept = np.arange(len(a)) - first < k
-    return pd.DataFrame({"query_id": q_id[a[kept]], "vec_id": r_id[b[kept]], "score": score[kept]})
+    vectors, candidates = np.stack(queries["vector"]), np.stack(rows["vector"])
+    place, lists = sorted_lists(candidates)
+    found = []
+    for start in range(0, len(q_id), AT_ONCE):
+        ids = q_id[start:start + AT_ONCE]
+        a, b, score = highest(vectors[start:start + AT_ONCE], candidates, place, lists, ids[:, None] == r_id[None], k)
+        order = np.lexsort((r_id[b], -score, a))
+        a, b, score = a[order], b[order], score[order]
+        kept = np.arange(len(a)) - np.searchsorted(a, a) < k
+        found.append(pd.DataFrame({"query_id": ids[a[kept]], "vec_id": r_id[b[kept]], "score": score[kept]}))
+    return pd.concat(found)
 
 
 def nearest_vectors(vectors: DataFrame, is_query, k: int = HIGHEST) -> DataFrame:
