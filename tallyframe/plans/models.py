@@ -8,9 +8,10 @@ joined back, so none of these jobs gathers data on the driver or in one task.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ from tallyframe.functions.columns import NO_DEPARTMENT, account_number_of, month
 from tallyframe.plans import ledger
 from tallyframe.plans.projects import distinct_entries
 from tallyframe.plans.sales import eligible_cases
-from tallyframe.session import checkpointed
+from tallyframe.session import checkpointed, stage_path
 from tallyframe.sources.tables import load
 
 
@@ -43,6 +44,18 @@ def classifier(categorical: list[str], numeric: list[str], label: str = "label")
     return Pipeline(stages=[*indexers, encoder, numbers, scaler, features, model])
 
 
+def fitted(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
+    """``pipeline``, whose last stage is a logistic regression, fitted on ``rows`` and ready to score in any session.
+
+    A regression just fitted holds a summary of its training, and with it the session, which every scoring task would
+    be sent.  That fails once any query of the session was observed.  The stored regression has no summary.
+    """
+    *before, regression = pipeline.fit(rows).stages
+    path = stage_path(rows.sparkSession, "models", uuid.uuid4().hex)
+    regression.save(path)
+    return PipelineModel([*before, LogisticRegressionModel.load(path)])
+
+
 def probability_of_one(scored: DataFrame, name: str) -> Column:
     return vector_to_array(F.col("probability"))[1].alias(name)
 
@@ -75,7 +88,7 @@ def labelled_deals(deals: DataFrame) -> DataFrame:
 
 
 def fit_deal_model(train: DataFrame):
-    return classifier(DEAL_CATEGORIES, DEAL_NUMBERS).fit(train)
+    return fitted(classifier(DEAL_CATEGORIES, DEAL_NUMBERS), train)
 
 
 def deal_win_model(deals: DataFrame) -> DataFrame:

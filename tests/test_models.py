@@ -8,12 +8,28 @@ from decimal import Decimal
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallyframe.plans import models
 from tallyframe.sources.tables import load
 
 
+@pytest.fixture()
+def observed(spark):
+    """The session after one of its queries was observed."""
+    rows = Observation()
+    spark.range(3).observe(rows, F.count(F.lit(1)).alias("rows")).collect()
+    assert rows.get["rows"] == 3
+    return spark
+
+
+def test_deals_are_scored_after_an_observed_query(observed, small_dir):
+    deals = load(observed, small_dir, "deals")
+    assert models.deal_win_model(deals).count() == deals.where("stage NOT IN ('Closed Won', 'Closed Lost')").count()
+    assert all(0 <= r.win_probability <= 1 for r in models.deal_win_model(deals).collect())
+
+
 def test_deal_win_model_beats_chance_on_held_out_deals(spark, data_root):
     deals = load(spark, os.path.join(data_root, "sf0.1"), "deals")
     labelled = models.labelled_deals(deals)
