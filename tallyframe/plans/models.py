@@ -239,7 +239,7 @@ def account_churn_model(accounts: DataFrame, deals: DataFrame, entries: DataFram
                         as_of: dt.date = ledger.DEFAULT_AS_OF) -> DataFrame:
     """Churn probability of every account, with whether it has already cancelled."""
     feats = account_churn_features(accounts, deals, entries, work_items, as_of)
-    model = classifier(CHURN_CATEGORIES, CHURN_NUMBERS).fit(feats)
+    model = fitted(classifier(CHURN_CATEGORIES, CHURN_NUMBERS), feats)
     scored = model.transform(feats)
     return scored.select("account_id", (F.col("label") == 1.0).alias("cancelled"),
                          probability_of_one(scored, "churn_probability"))

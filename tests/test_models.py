@@ -102,6 +102,12 @@ def test_churn_model_covers_every_account(spark, sf_dir):
     assert all(0.0 <= r.churn_probability <= 1.0 for r in out)
 
 
+def test_accounts_are_scored_after_an_observed_query(observed, small_dir):
+    out = models.run_account_churn_model(observed, small_dir).collect()
+    assert len(out) == load(observed, small_dir, "accounts").count()
+    assert all(0 <= r.churn_probability <= 1 for r in out)
+
+
 def test_forecast_extends_a_linear_trend(spark):
     months = [dt.date(2024, m, 1) for m in range(1, 13)] + [dt.date(2025, m, 1) for m in range(1, 13)]
     rows = [("Revenue", m, Decimal(100 + 10 * i)) for i, m in enumerate(months)]
