@@ -6,8 +6,11 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.plans import projects, sql_statement
+from tallyframe.session import work_dir
+from tallyframe.sources.tables import load
 from tests.compare import assert_same_rows
 
 
@@ -80,3 +83,23 @@ def test_a_changed_table_gives_a_new_stage(spark, small_dir, scratch_dir):
     part = next(f for f in os.listdir(f"{scratch_dir}/none") if f.endswith(".parquet"))
     shutil.copyfile(f"{scratch_dir}/none/{part}", f"{scratch_dir}/time_entries.parquet")
     assert projects.staged_table(spark, scratch_dir).count() == 0 < before.count()
+
+
+def test_staging_keeps_long_texts_of_work_items_once(spark, small_dir):
+    """Names and labels of work items are not copied to each of their entries on the way."""
+    def used() -> int:
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(work_dir(spark)) for f in files)
+
+    tables = {name: load(spark, small_dir, name) for name in projects.PROJECT_TABLES}
+    tables["work_items"] = tables["work_items"].withColumn("name", F.rpad("name", 20_000, "."))
+    before = used()
+    names = projects.stage_timesheets(*tables.values()).agg(F.count("work_item_name"), F.min(F.length("work_item_name"))).first()
+    copied = names[0] * 20_000
+    assert names[0] > 500 and names[1] == 20_000 and used() - before < copied / 4
+
+
+def test_staging_has_one_row_for_repeated_lookups(spark, small_dir):
+    tables = [load(spark, small_dir, name) for name in projects.PROJECT_TABLES]
+    once = projects.stage_timesheets(*tables)
+    twice = projects.stage_timesheets(*[t.unionByName(t) for t in tables])
+    assert once.count() == twice.count() and once.exceptAll(twice).isEmpty()
