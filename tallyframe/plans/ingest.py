@@ -145,7 +145,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str, key: str, wor
 
 
 def _by_bucket(df: DataFrame) -> DataFrameWriter:
-    return df.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("_bucket")
+    """Writer of ``df`` by bucket.  A bucket that has grown large is shared out among several tasks, each with a file of its own."""
+    return df.hint("rebalance", F.col("_bucket")).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("_bucket")
 
 
 def _completed(spark: SparkSession, log_path: str) -> set[str]:

@@ -8,6 +8,7 @@ import shutil
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.plans import ingest, publish, quality, sql_statement
 from tallyframe.sources.files import current_table, export_csv, read_csv, replace_table
@@ -34,6 +35,19 @@ def test_reruns_do_not_double(spark, sf_dir):
     assert snap1 == snap2
 
 
+def test_a_large_bucket_is_written_by_several_tasks(spark, scratch_dir):
+    table, advised = os.path.join(scratch_dir, "table"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    rows = spark.range(0, 40_000, numPartitions=8).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    spark.conf.set(advised, "200KB")
+    try:
+        ingest.merge_batch(spark, rows, table, "id", os.path.join(scratch_dir, "work"))
+    finally:
+        spark.conf.unset(advised)
+    stored = spark.read.parquet(table)
+    assert stored.select("_bucket").distinct().count() == 1 and stored.select("id", "text").exceptAll(rows).isEmpty()
+    assert stored.count() == 40_000 and len(stored.inputFiles()) > 4
+
+
 def _ledger_rows(spark, rows):
     return spark.createDataFrame(rows, LEDGER_ENTRIES)
 
