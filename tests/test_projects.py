@@ -91,11 +91,11 @@ def test_staging_keeps_long_texts_of_work_items_once(spark, small_dir):
         return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(work_dir(spark)) for f in files)
 
     tables = {name: load(spark, small_dir, name) for name in projects.PROJECT_TABLES}
-    tables["work_items"] = tables["work_items"].withColumn("name", F.rpad("name", 20_000, "."))
+    long = F.concat(*[F.sha2(F.concat("name", F.lit(str(i))), 512) for i in range(30)])
+    tables["work_items"] = tables["work_items"].withColumn("name", F.when(F.col("kind") == "Project", F.col("name")).otherwise(long))
     before = used()
-    names = projects.stage_timesheets(*tables.values()).agg(F.count("work_item_name"), F.min(F.length("work_item_name"))).first()
-    copied = names[0] * 20_000
-    assert names[0] > 500 and names[1] == 20_000 and used() - before < copied / 4
+    copied = projects.stage_timesheets(*tables.values()).agg(F.sum(F.length("work_item_name"))).first()[0]
+    assert copied > 1_000_000 and used() - before < copied / 4
 
 
 def test_staging_has_one_row_for_repeated_lookups(spark, small_dir):
