@@ -103,3 +103,16 @@ def test_staging_has_one_row_for_repeated_lookups(spark, small_dir):
     once = projects.stage_timesheets(*tables)
     twice = projects.stage_timesheets(*[t.unionByName(t) for t in tables])
     assert once.count() == twice.count() and once.exceptAll(twice).isEmpty()
+
+
+def test_star_joins_facts_once_for_all_but_people(spark, small_dir):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    stg, dims = projects._star_parts(spark, small_dir)
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        star = projects.timesheet_star(projects.fact_timesheet(stg), dims)
+        joins = star._jdf.queryExecution().sparkPlan().toString().count("SortMergeJoin")
+    finally:
+        spark.conf.set(limit, before)
+    assert joins == 4 and star.count() == stg.count()
