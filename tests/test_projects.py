@@ -98,6 +98,30 @@ def test_staging_keeps_long_texts_of_work_items_once(spark, small_dir):
     assert copied > 1_000_000 and used() - before < copied / 4
 
 
+def test_staging_stores_no_whole_entries_on_the_way(spark, small_dir):
+    """Comments are made up for the test; they don't compress, so every stored copy of them would show."""
+    def used() -> int:
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(work_dir(spark)) for f in files)
+
+    tables = {name: load(spark, small_dir, name) for name in projects.PROJECT_TABLES}
+    comment = F.concat(*[F.sha2(F.concat("external_id", F.lit(str(i))), 512) for i in range(10)])
+    tables["time_entries"] = tables["time_entries"].withColumn("comment", comment)
+    before = used()
+    length = projects.stage_timesheets(*tables.values()).agg(F.sum(F.length("comment"))).first()[0]
+    assert length > 1_000_000 and used() - before < length / 4
+
+
+def test_an_entry_on_two_projects_keeps_the_live_customer(spark, small_dir):
+    """The same entries again with another project, or with none: still one row for each entry and work item."""
+    tables = {name: load(spark, small_dir, name) for name in projects.PROJECT_TABLES}
+    once = projects.stage_timesheets(*tables.values())
+    entries = tables["time_entries"]
+    moved = entries.unionByName(entries.withColumn("project_id", F.lit(None).cast("long"))).unionByName(entries.withColumn("project_id", F.lit(-1).cast("long")))
+    staged = projects.stage_timesheets(moved, *list(tables.values())[1:])
+    assert staged.count() == once.count() == staged.select("entry_id", "work_item_id").distinct().count()
+    assert staged.exceptAll(once).isEmpty()
+
+
 def test_staging_has_one_row_for_repeated_lookups(spark, small_dir):
     tables = [load(spark, small_dir, name) for name in projects.PROJECT_TABLES]
     once = projects.stage_timesheets(*tables)
