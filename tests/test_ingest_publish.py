@@ -9,9 +9,10 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyframe.plans import ingest, publish, quality, sql_statement
-from tallyframe.sources.files import current_table, export_csv, read_csv, replace_table
+from tallyframe.sources.files import current_table, export_csv, read_csv, read_exports, replace_table
 from tallyframe.sources.tables import ACCOUNT_MAP, LEDGER_ENTRIES, load
 from tests.compare import assert_same_rows
 
@@ -204,6 +205,26 @@ def test_yearly_files_with_other_columns_and_bad_records(spark, scratch_dir):
     assert sorted(tuple(r) for r in bad) == [("sales_2024", '2,2024-01-05,S,p,,,6100 Wages,Expense,pending,"m"'), ("sales_2024", "3,2024-01-05,S")]
 
 
+@pytest.mark.parametrize("newline", ["\n", "\r\n", "\r"])
+def test_a_file_is_shared_out_at_any_byte(spark, scratch_dir, newline):
+    """Made-up records with line breaks, stray quotes and an empty line; splits of a few bytes begin inside all of them."""
+    records = ['id,"long\nname"', '1,"two\nlines, ""q"""', '2,a"b', "", '3,"stray"x', "x,bad", '4,""', "5,", '6,"a\n\n\n"",""\n,"', "7,é\"", '8,"é,\n"']
+    with open(f"{scratch_dir}/a.csv", "w", encoding="utf-8", newline="") as file:
+        file.write("".join(r.replace("\n", newline) + newline for r in records))
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("long\nname", T.StringType())])
+    expected = [(1, 'two\nlines, "q"', None), (2, 'a"b', None), (3, '"stray"x', None), (None, "bad", "x,bad"), (4, "", None), (5, None, None),
+                (6, 'a\n\n\n","\n,', None), (7, 'é"', None), (8, "é,\n", None)]
+    size = "spark.sql.files.maxPartitionBytes"
+    try:
+        for most in (7, 16, 31, 1000):
+            spark.conf.set(size, str(most))
+            rows = read_exports(spark, scratch_dir, schema)
+            assert {tuple(r)[1:] for r in rows.collect()} == set(expected)
+            assert rows.count() == len(expected) and (most == 1000 or rows.rdd.getNumPartitions() > 3)
+    finally:
+        spark.conf.unset(size)
+
+
 def test_a_refresh_reads_one_year_and_leaves_earlier_ones(spark, scratch_dir):
     chart = spark.createDataFrame([("6100", "- No Department -", "Expense", "Wages", "Sales Expense", "R")], ACCOUNT_MAP)
 
