@@ -129,6 +129,22 @@ def test_staging_has_one_row_for_repeated_lookups(spark, small_dir):
     assert once.count() == twice.count() and once.exceptAll(twice).isEmpty()
 
 
+def test_staging_shuffles_whole_entries_once(spark, small_dir):
+    """Copies are dropped where entries meet their attributes, not in a shuffle by entry before."""
+    staged = projects.stage_timesheets(*[load(spark, small_dir, name) for name in projects.PROJECT_TABLES])
+    plan = staged._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(entry_id" not in plan and plan.count("REPARTITION_BY_COL") == 1
+
+
+def test_pairs_with_many_entries_are_shared_out(spark, small_dir):
+    """Entries twice, some without a project: the same rows, however few entries of a pair are kept together."""
+    tables = [load(spark, small_dir, name) for name in projects.PROJECT_TABLES]
+    entries = tables[0].withColumn("project_id", F.when(F.col("entry_id") % 3 > 0, F.col("project_id")))
+    tables[0] = entries.unionByName(entries)
+    together, apart = projects.stage_timesheets(*tables), projects.stage_timesheets(*tables, together=2)
+    assert together.count() == apart.count() and together.exceptAll(apart).isEmpty()
+
+
 def test_star_joins_facts_once_for_all_but_people(spark, small_dir):
     limit = "spark.sql.autoBroadcastJoinThreshold"
     stg, dims = projects._star_parts(spark, small_dir)
